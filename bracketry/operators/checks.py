@@ -65,7 +65,7 @@ def bracket_problems(brackets: DataFrame, max_rows: int = 10_000) -> DataFrame:
     else:
         cent = F.lit("0.01").cast(MONEY_T)
         valid = brackets.where(lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (hi >= 0))
-        w = Window.orderBy(F.greatest(lo, F.lit(0).cast(MONEY_T)), hi).rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
         covered = valid.select(F.greatest(lo, F.lit(0).cast(MONEY_T)).alias("lo"), hi.alias("hi")).withColumn(
             "reach", F.coalesce(F.max("hi").over(w), F.lit("-0.01").cast(MONEY_T)))
         inner = covered.where(F.col("lo") > F.col("reach") + cent).select(

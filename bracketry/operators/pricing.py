@@ -48,10 +48,12 @@ def _bracket_side(brackets: DataFrame) -> DataFrame:
 
 
 def with_fresh_pricing(df: DataFrame, brackets: DataFrame, price: Column | str = "base_price",
-                       prefix: str = "fresh_", only: Column | None = None) -> DataFrame:
+                       prefix: str = "fresh_", only: Column | None = None,
+                       keep_rate: bool = False) -> DataFrame:
     """Add ``{prefix}matched``, ``{prefix}bracket_id``, ``{prefix}tax_amount`` and
-    ``{prefix}final_price``: the pricing of ``price`` under ``brackets``, ignoring
-    stored values.  Rows where ``only`` is false are left unmatched.
+    ``{prefix}final_price`` (and ``{prefix}tax_rate`` with ``keep_rate``): the
+    pricing of ``price`` under ``brackets``, ignoring stored values.  Rows where
+    ``only`` is false are left unmatched.
 
     Brackets must not overlap (see ``check_brackets``), so the row count is kept.
     """
@@ -59,6 +61,8 @@ def with_fresh_pricing(df: DataFrame, brackets: DataFrame, price: Column | str =
     value = p if only is None else F.when(only, p)
     joined = (df.withColumn("_bk_price", p)
               .transform(lambda d: range_join(d, _bracket_side(brackets), value, "_bk_lo", "_bk_hi", "left")))
+    if keep_rate:
+        joined = joined.withColumn(f"{prefix}tax_rate", F.col("_bk_rate"))
     return (joined.withColumns({
         f"{prefix}matched": F.coalesce(F.col("_bk_hit"), F.lit(False)),
         f"{prefix}bracket_id": F.col("_bk_id"),

@@ -81,3 +81,31 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
         cond = F.col(key) == F.lit(r[key])
         expr = F.when(cond, bucket) if expr is None else expr.when(cond, bucket)
     return expr.otherwise(F.lit(0)).cast("int")
+
+
+def max_before_in_order(df: DataFrame, order: str, value: str, name: str,
+                        blocks: int = 64, accuracy: int = 10_000) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over all rows whose integer
+    ``order`` is strictly smaller than this row's (NULL when there is none).
+
+    A running maximum over one global order would put every row in one task.
+    Instead the order is cut into ``blocks`` ranges at approximate quantiles
+    (a mergeable sketch; only the cut points reach the driver), each range is
+    scanned on its own, and per-range maxima are carried forward through a
+    window over one row per range.  Equal orders always share a range, so ties
+    never see each other.
+    """
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = df.agg(F.percentile_approx(order, probs, accuracy)).first()[0] or []
+    cuts = sorted(set(int(c) for c in cuts if c is not None))
+    block = F.lit(len(cuts))
+    for i in reversed(range(len(cuts))):
+        block = F.when(F.col(order) <= F.lit(cuts[i]), F.lit(i)).otherwise(block)
+    tagged = df.withColumn("_mb_block", block.cast("int"))
+    w_local = Window.partitionBy("_mb_block").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_mb_local", F.max(value).over(w_local))
+    per_block = tagged.groupBy("_mb_block").agg(F.max(value).alias("_mb_max"))
+    w_blocks = Window.orderBy("_mb_block").rowsBetween(Window.unboundedPreceding, -1)
+    entry = per_block.select("_mb_block", F.max("_mb_max").over(w_blocks).alias("_mb_entry"))
+    out = local.join(F.broadcast(entry), "_mb_block", "left")
+    return out.withColumn(name, F.greatest("_mb_local", "_mb_entry")).drop("_mb_block", "_mb_local", "_mb_entry")
