@@ -72,7 +72,7 @@ def price_list_unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List lines whose code is NULL or unknown to the catalogue."""
     t = Tables(spark, tables_dir)
     lines = t.price_list.select("list_id", "line_no", "product_code", "base_price")
-    return missing_by_key(lines, t.product, "product_code")
+    return missing_by_key(lines, t.product, "product_code").select(*lines.columns)
 
 
 def price_coercion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
