@@ -75,3 +75,53 @@ def replay(products, log, brackets):
         elif r["op"] == "D" and live:
             del state[code]
     return state
+
+
+FIELDS = ["product_name", "category", "base_price", "tax_bracket_id", "tax_amount", "final_price"]
+
+
+def replay_trace(products, log, brackets):
+    """Like ``replay``, also returning per applied record (seq, code, op, origin,
+    changed_at, before row or None, after row or None) and the versions list."""
+    state = {p["product_code"]: dict(p) for p in products}
+    versions = {code: [[None, None, dict(row)]] for code, row in state.items()}
+    effects = []
+    seen = {}
+    for r in log:
+        seen.setdefault(r["seq"], r)
+    for seq in sorted(seen):
+        r = seen[seq]
+        code = r["product_code"]
+        live = code in state
+        before = dict(state[code]) if live else None
+        if r["op"] == "I":
+            if live:
+                continue
+            row = {"product_code": code, "product_name": r["product_name"], "category": r["category"],
+                   "base_price": r["base_price"], "tax_bracket_id": None, "tax_amount": None,
+                   "final_price": None}
+            state[code] = row
+            if r["origin"] == "user":
+                reprice(row, brackets)
+        elif r["op"] == "U":
+            if not live:
+                continue
+            row = state[code]
+            if r["sets_name"]:
+                row["product_name"] = r["product_name"]
+            if r["sets_price"]:
+                row["base_price"] = r["base_price"]
+                if r["origin"] == "user":
+                    reprice(row, brackets)
+        elif r["op"] == "D":
+            if not live:
+                continue
+            del state[code]
+        after = dict(state[code]) if code in state else None
+        hist = versions.setdefault(code, [])
+        if hist and hist[-1][1] is None:
+            hist[-1][1] = seq
+        if r["op"] in ("I", "U"):
+            hist.append([seq, None, dict(after)])
+        effects.append((seq, code, r["op"], r["origin"], r["sets_price"], r["changed_at"], before, after))
+    return state, effects, versions
