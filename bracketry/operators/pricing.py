@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from bracketry.functions.money import final_price, tax_amount, to_money
 from bracketry.functions.text import fold_category
 from bracketry.operators.mutations import TOUCHED, _assign, flag_rows, insert_rows
-from bracketry.operators.ranges import assert_no_overlaps, range_join
+from bracketry.operators.ranges import assert_no_overlaps, range_join, row_count
 from bracketry.schemas import DERIVED_COLUMNS, MONEY, TOTAL
 from bracketry.sources.tables import conform
 
@@ -60,7 +60,8 @@ def with_fresh_pricing(df: DataFrame, brackets: DataFrame, price: Column | str =
     p = F.col(price) if isinstance(price, str) else price
     value = p if only is None else F.when(only, p)
     joined = (df.withColumn("_bk_price", p)
-              .transform(lambda d: range_join(d, _bracket_side(brackets), value, "_bk_lo", "_bk_hi", "left")))
+              .transform(lambda d: range_join(d, _bracket_side(brackets), value, "_bk_lo", "_bk_hi", "left",
+                                              ranges_rows=row_count(brackets))))
     if keep_rate:
         joined = joined.withColumn(f"{prefix}tax_rate", F.col("_bk_rate"))
     return (joined.withColumns({

@@ -18,6 +18,8 @@ A NULL value or bound matches nothing; a reversed range (lo > hi) holds nothing.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_RANGES = 100_000
 
 
+_ROW_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of a (small) DataFrame, counted once per DataFrame object."""
+    n = _ROW_COUNTS.get(df)
+    if n is None:
+        n = df.count()
+        _ROW_COUNTS[df] = n
+    return n
+
+
 def _floor_div(x: Column, m: Column) -> Column:
     return ((x - F.pmod(x, m)) / m).cast("bigint")
 
@@ -35,16 +49,19 @@ def _grid(value: Column, unit: int) -> Column:
 
 def range_join(df: DataFrame, ranges: DataFrame, value: Column, lo: str, hi: str,
                how: str = "inner", unit: int = 100,
-               max_broadcast_ranges: int = DEFAULT_MAX_BROADCAST_RANGES) -> DataFrame:
+               max_broadcast_ranges: int = DEFAULT_MAX_BROADCAST_RANGES,
+               ranges_rows: int | None = None) -> DataFrame:
     """Join each row of ``df`` to the rows of ``ranges`` whose closed range holds ``value``.
 
     ``how`` is ``inner`` or ``left``.  Column names of the two sides must not
     collide.  ``unit`` is the grid of the binned plan (100 for cents); it only
-    affects speed, never the result.
+    affects speed, never the result.  ``ranges_rows`` passes a known row count
+    of ``ranges`` so that the size check needs no job.
     """
     if how not in ("inner", "left"):
         raise ValueError("range_join supports inner and left joins")
-    if ranges.count() <= max_broadcast_ranges:
+    n = row_count(ranges) if ranges_rows is None else ranges_rows
+    if n <= max_broadcast_ranges:
         cond = value.between(F.col(lo), F.col(hi))
         return df.join(F.broadcast(ranges), cond, how)
     return _binned_range_join(df, ranges, value, lo, hi, how, unit)

@@ -63,22 +63,27 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
     holding more than ``max_share`` of the rows (and over ``min_rows``), blocks
     1..``blocks`` of equal order range.
 
-    The hot keys are found with one aggregation (map-side partial counts); at
-    most ``1 / max_share`` keys can qualify, so the list brought back to the
-    driver is bounded whatever the data size.
+    Candidates come from Spark's frequent-items sketch (one pass, bounded
+    memory, no shuffle); one grouped count over the candidates and "all other
+    keys" then gives exact counts and order ranges.  At most ``1 / max_share``
+    keys can qualify, so what reaches the driver is bounded at any data size.
     """
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi"))
-    total = stats.agg(F.sum("n")).first()[0] or 0
+    cands = [c for c in (df.stat.freqItems([key], max_share).first()[0] or []) if c is not None]
+    if not cands:
+        return F.lit(0).cast("int")
+    group = F.when(F.col(key).isin(cands), F.col(key))
+    stats = (df.groupBy(group.alias("_hk")).agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"),
+                                                F.max(order).alias("hi")).collect())
+    total = sum(r["n"] for r in stats)
     threshold = max(int(total * max_share), min_rows)
-    hot = stats.where(F.col("n") > threshold).collect()
-    col = F.lit(0)
+    hot = [r for r in stats if r["_hk"] is not None and r["n"] > threshold]
     if not hot:
-        return col.cast("int")
+        return F.lit(0).cast("int")
     expr = None
     for r in hot:
         span = int(r["hi"]) - int(r["lo"]) + 1
         bucket = ((F.col(order) - F.lit(int(r["lo"]))) / F.lit(span) * F.lit(blocks)).cast("long") + 1
-        cond = F.col(key) == F.lit(r[key])
+        cond = F.col(key) == F.lit(r["_hk"])
         expr = F.when(cond, bucket) if expr is None else expr.when(cond, bucket)
     return expr.otherwise(F.lit(0)).cast("int")
 

@@ -12,7 +12,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +36,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; never reused, never removed."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_root(spark)}/bracketry/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where a plan reads one intermediate result more than once: without it
+    each reader would recompute the result (scans, shuffles and all).  The
+    checkpoint is reliable storage, so the copy survives executor loss, and it
+    keeps the result's partitioning, so later windows and aggregates on the
+    same keys need no new shuffle.
+    """
+    shared_root(df.sparkSession)
+    # Checkpoint files are written by a second pass over the result; keep the
+    # first pass's output until then so nothing is computed twice.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
