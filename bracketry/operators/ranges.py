@@ -43,6 +43,10 @@ def _floor_div(x: Column, m: Column) -> Column:
     return ((x - F.pmod(x, m)) / m).cast("bigint")
 
 
+def _pow2(level: str) -> Column:
+    return F.expr(f"shiftleft(CAST(1 AS BIGINT), {level})")
+
+
 def _grid(value: Column, unit: int) -> Column:
     return F.floor(value * F.lit(unit)).cast("bigint")
 
@@ -78,7 +82,7 @@ def _binned_range_join(df, ranges, value, lo, hi, how, unit):
     blocks = (
         valid.withColumn("_rj_a", a).withColumn("_rj_b", b)
         .withColumn("_rj_level", F.explode(levels))
-        .withColumn("_rj_size", F.shiftleft(F.lit(1).cast("bigint"), F.col("_rj_level")))
+        .withColumn("_rj_size", _pow2("_rj_level"))
         # blocks of this level lying wholly inside [a, b]
         .withColumn("_rj_first", -_floor_div(-F.col("_rj_a"), F.col("_rj_size")))
         .withColumn("_rj_last", _floor_div(F.col("_rj_b") + 1, F.col("_rj_size")) - 1)
@@ -99,8 +103,7 @@ def _binned_range_join(df, ranges, value, lo, hi, how, unit):
         df.withColumn("_rj_v", _grid(value, unit))
         .where(F.col("_rj_v").isNotNull())
         .withColumn("_rj_level", F.explode(levels))
-        .withColumn("_rj_block", _floor_div(
-            F.col("_rj_v"), F.shiftleft(F.lit(1).cast("bigint"), F.col("_rj_level"))))
+        .withColumn("_rj_block", _floor_div(F.col("_rj_v"), _pow2("_rj_level")))
     )
     cond = ((probes["_rj_level"] == blocks["_rj_level"]) & (probes["_rj_block"] == blocks["_rj_block"])
             & value.between(blocks[lo], blocks[hi]))
