@@ -216,3 +216,18 @@ def duplicate_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(groups(t.product_feed, "product_feed", False))
             .unionByName(groups(t.price_list, "price_list", True)))
 
+
+
+def backfill_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a backfill would change, before running it: per (stored bracket,
+    bracket after backfill), the rows whose stored values would change and
+    their final-price totals now and after.  Rows no bracket holds keep their
+    values under a backfill, so they never appear."""
+    t = Tables(spark, tables_dir)
+    ex = review.expected_pricing(t.product, check_brackets(t.tax_bracket)).where(F.col("_ex_matched"))
+    changes = ex.where(review.is_stale())
+    return (changes.groupBy(F.col("tax_bracket_id").alias("stored_bracket_id"),
+                            F.col("expected_bracket_id").alias("new_bracket_id"))
+            .agg(F.count(F.lit(1)).alias("rows_changed"),
+                 sum_money("final_price").alias("final_before"),
+                 sum_money("expected_final").alias("final_after")))
