@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bracketry.operators.pricing import with_fresh_pricing
-from bracketry.operators.ranges import find_overlaps
+from bracketry.operators.ranges import find_overlaps, small
 
 MONEY_T = "decimal(10,2)"
 
@@ -93,7 +93,7 @@ def product_rule_counts(product: DataFrame, brackets: DataFrame) -> DataFrame:
     priced = with_fresh_pricing(product, brackets, "base_price", "_v_")
     rate_null = brackets.select(F.col("tax_bracket_id").alias("_v_bracket_id"),
                                 F.col("tax_rate").isNull().alias("_v_null_rate"))
-    priced = priced.join(F.broadcast(rate_null), "_v_bracket_id", "left")
+    priced = priced.join(small(rate_null, brackets), "_v_bracket_id", "left")
     p = F.col("base_price")
     nulls = (F.col("tax_bracket_id").isNull().cast("int") + F.col("tax_amount").isNull().cast("int")
              + F.col("final_price").isNull().cast("int"))
@@ -163,9 +163,9 @@ def change_log_rules() -> list[tuple[str, Column]]:
 def validate_change_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exact copies collapse; different rows sharing a seq are all rejected as
     ``seq_conflict``; other records are checked against the log's rules."""
-    distinct = log.dropDuplicates()
-    per_seq = distinct.groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = distinct.join(per_seq, "seq")
+    # One shuffle on seq serves the row dedup, the per-seq count and the split.
+    distinct = log.repartition("seq").dropDuplicates()
+    tagged = distinct.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("seq")))
     reason = F.when(F.col("_n") > 1, F.lit("seq_conflict")).otherwise(first_failing(change_log_rules()))
     accepted, rejected = split_by_reason(tagged, reason, "seq")
     return accepted.drop("_n").select(*log.columns), rejected

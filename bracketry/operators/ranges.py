@@ -39,6 +39,14 @@ def row_count(df: DataFrame) -> int:
     return n
 
 
+def small(df: DataFrame, sized: DataFrame | None = None,
+          max_rows: int = DEFAULT_MAX_BROADCAST_RANGES) -> DataFrame:
+    """``df`` hinted for broadcast when ``sized`` (``df`` itself by default, or
+    the table it was derived from row for row) has at most ``max_rows`` rows;
+    otherwise ``df`` unchanged, left to a shuffled join."""
+    return F.broadcast(df) if row_count(sized if sized is not None else df) <= max_rows else df
+
+
 def _floor_div(x: Column, m: Column) -> Column:
     return ((x - F.pmod(x, m)) / m).cast("bigint")
 

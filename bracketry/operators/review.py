@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketry.operators.pricing import derive_prices, price_new_rows, with_fresh_pricing
+from bracketry.operators.ranges import small
 from bracketry.schemas import PRODUCT_COLUMNS
 
 _VALUE_COLUMNS = [c for c in PRODUCT_COLUMNS if c != "product_code"]
@@ -67,7 +68,7 @@ def boundary_check(df: DataFrame, brackets: DataFrame) -> DataFrame:
     priced = with_fresh_pricing(df, brackets, "base_price", "exp_")
     edges = brackets.select(F.col("tax_bracket_id").alias("_e_id"), F.col("min_price").alias("_e_lo"),
                             F.col("max_price").alias("_e_hi"))
-    on_edge = priced.join(F.broadcast(edges), F.col("_e_id") == F.col("exp_bracket_id"))
+    on_edge = priced.join(small(edges, brackets), F.col("_e_id") == F.col("exp_bracket_id"))
     at_lo = F.col("base_price") == F.col("_e_lo")
     at_hi = F.col("base_price") == F.col("_e_hi")
     return (on_edge.where(at_lo | at_hi)

@@ -20,6 +20,7 @@ from bracketry.functions.time import whole_seconds_between
 from bracketry.operators import checks
 from bracketry.operators.pricing import apply_price_lists, conflicting_lines
 from bracketry.operators.replay import replay_changes
+from bracketry.runtime import materialize
 from bracketry.schemas import CHANGE_LOG, PRICE_LIST, PRODUCT, PRODUCT_FEED
 from bracketry.sources import versions
 from bracketry.streaming import sessions
@@ -156,21 +157,47 @@ class _TableStream:
 
 class RepriceChanges(_TableStream):
     """Keep the priced product table equal to the replay of every change
-    record received so far, whatever order and batching they arrive in."""
+    record received so far, whatever order and batching they arrive in.
+
+    A side table keeps, per code, the highest seq seen.  Codes whose records in
+    a batch all come after that continue from their current row with only the
+    batch's records; codes receiving a late or repeated record are replayed
+    again from the base table with all their stored records.
+    """
+
+    SEEN = T.StructType([T.StructField("product_code", T.StringType()), T.StructField("max_seq", T.LongType())])
 
     def __init__(self, base, brackets, out_dir):
         super().__init__(base, brackets, out_dir)
         self.log = BatchTable(f"{out_dir}/log", CHANGE_LOG)
+        self.seen_dir = f"{out_dir}/seen"
+        if versions.latest_version(self.spark, self.seen_dir) is None:
+            versions.write_version(self.spark.createDataFrame([], self.SEEN), self.seen_dir, 0)
+
+    def _seen(self, batch_id: int) -> DataFrame:
+        found = [p for n, p in versions.list_versions(self.spark, self.seen_dir) if n <= batch_id]
+        return versions.read_version(self.spark, found[-1], self.SEEN)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.done(batch_id):
             return
         self.log.write(batch, batch_id)
-        touched = batch.select("product_code").distinct()
-        records = (self.log.read_all(self.spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-                   .join(touched, "product_code", "left_semi"))
-        base = self.base().join(touched, "product_code", "left_semi")
-        self.swap_in(batch_id, touched, replay_changes(base, records, self.brackets))
+        stats = batch.groupBy("product_code").agg(F.min("seq").alias("_bmin"), F.max("seq").alias("_bmax"))
+        seen = self._seen(batch_id)
+        marked = materialize(stats.join(seen, "product_code", "left").withColumn(
+            "_in_order", F.col("max_seq").isNull() | (F.col("_bmin") > F.col("max_seq"))))
+        in_order = marked.where("_in_order").select("product_code")
+        late = marked.where(~F.col("_in_order")).select("product_code")
+        current = self.current(batch_id)
+        advanced = replay_changes(current.join(in_order, "product_code", "left_semi"),
+                                  batch.join(in_order, "product_code", "left_semi"), self.brackets)
+        history = (self.log.read_all(self.spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
+                   .join(late, "product_code", "left_semi"))
+        redone = replay_changes(self.base().join(late, "product_code", "left_semi"), history, self.brackets)
+        new_seen = (seen.join(marked.select("product_code", "_bmax"), "product_code", "full")
+                    .select("product_code", F.greatest("max_seq", "_bmax").alias("max_seq")))
+        versions.write_version(new_seen, self.seen_dir, batch_id + 1)
+        self.swap_in(batch_id, marked.select("product_code"), advanced.unionByName(redone))
 
 
 class ApplyPriceLists(_TableStream):

@@ -38,8 +38,10 @@ def _land(folder, table, schema, chunks, start):
         os.utime(path, (stamp, stamp))
 
 
-def _run_twice(spark, job, table, dataset="sf0.001", order_col="received_at", parts=4):
+def _run_twice(spark, job, table, dataset="sf0.001", order_col="received_at", parts=4, landing=None):
     schema, chunks = _stage(table, dataset, parts, order_col)
+    if landing is not None:
+        chunks = [chunks[i] for i in landing]
     src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
     half = parts // 2
@@ -68,6 +70,16 @@ def test_stream_reprice_equals_batch_replay(spark):
     assert got == model.replay(prows, lrows, brows)
 
 
+def test_stream_reprice_with_batches_landing_out_of_order(spark):
+    got = {r["product_code"]: r.asDict()
+           for r in _run_twice(spark, S.stream_reprice_changes, "change_log", landing=[2, 0, 3, 1]).collect()}
+    d = data_dir("sf0.001")
+    prows = [r.asDict() for r in spark.read.parquet(f"{d}/product.parquet").collect()]
+    lrows = [r.asDict() for r in spark.read.parquet(f"{d}/change_log.parquet").collect()]
+    brows = [r.asDict() for r in spark.read.parquet(f"{d}/tax_bracket.parquet").collect()]
+    assert got == model.replay(prows, lrows, brows)
+
+
 def test_stream_dedup_emits_each_seq_once(spark):
     got = _run_twice(spark, S.stream_dedup_changes, "change_log")
     seqs = [r["seq"] for r in got.select("seq").collect()]
