@@ -140,6 +140,18 @@ def conflicting_lines(lines: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit("conflicting_prices")))
 
 
+def apply_price_list(df: DataFrame, prices: DataFrame, brackets: DataFrame, key: str = "product_code") -> DataFrame:
+    """Give many rows each its own new price (``prices``: key, base_price, one row
+    per key) and reprice them -- the set-based form of one UPDATE per row.
+    Rows without a price keep everything; an unmatched price keeps the old
+    derived values."""
+    src = prices.select(F.col(key), to_money("base_price").alias("_ap_price"), F.lit(True).alias("_ap_hit"))
+    joined = df.join(src, key, "left")
+    hit = F.coalesce(F.col("_ap_hit"), F.lit(False))
+    updated = joined.withColumn("base_price", F.when(hit, F.col("_ap_price")).otherwise(F.col("base_price")))
+    return derive_prices(updated, brackets, touched=hit).select(*df.columns)
+
+
 def apply_price_lists(product: DataFrame, brackets: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply price lists in ascending ``list_id`` order, each line assigning its
     price and repricing the row, as one set-based job.

@@ -93,3 +93,9 @@ def publish(df: DataFrame, table_dir: str, schema: T.StructType, number: int | N
     """
     path = write_version(df, table_dir, number)
     return read_version(df.sparkSession, path, schema)
+
+
+def write_table(df: DataFrame, table_dir: str, version: int | None = None) -> str:
+    """Persist a write as the next complete version of the table at ``table_dir``
+    (or as version ``version``); later reads of the latest version see it."""
+    return write_version(df, table_dir, version)

@@ -223,3 +223,15 @@ class ApplyPriceLists(_TableStream):
 
     def quarantined(self) -> DataFrame:
         return self.quarantine.read_rows(self.spark).distinct()
+
+
+def stream_reprice(changes: DataFrame, base: DataFrame, brackets: DataFrame, out_dir: str,
+                   checkpoint: str, trigger: dict | None = None):
+    """Start a query keeping the priced table under ``out_dir/product`` current
+    as ``changes`` (a streaming DataFrame of change records) arrive; returns the
+    ``StreamingQuery``.  The checkpoint makes a restart resume where it stopped."""
+    handler = RepriceChanges(base, brackets, out_dir)
+    writer = changes.writeStream.outputMode("append").foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

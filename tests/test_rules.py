@@ -195,3 +195,13 @@ def test_money_functions_use_exact_decimals(spark):
     assert [tuple(r) for r in got] == [(D("0.04"), D("0.74")), (D("-0.13"), D("-2.63")), (None, None)]
     with pytest.raises(TypeError):
         scale_price("p", 1.2)
+
+
+def test_single_price_list_reprices_listed_rows(spark, product, brackets):
+    prices = spark.createDataFrame([("FD-001", D("7.504")), ("FD-002", D("12.00")), ("FD-404", D("1.00"))],
+                                   "product_code string, base_price decimal(12,4)")
+    out = P.apply_price_list(product, prices, brackets)
+    assert out.count() == len(PRODUCTS)
+    assert row(out, "FD-001") == (D("7.50"), 3, D("0.75"), D("8.25"))
+    assert row(out, "FD-002") == (D("12.00"), 1, D("0.19"), D("3.94"))
+    assert row(out, "FD-005") == (D("4.50"), 2, D("0.34"), D("4.84"))
