@@ -189,15 +189,22 @@ class RepriceChanges(_TableStream):
         in_order = marked.where("_in_order").select("product_code")
         late = marked.where(~F.col("_in_order")).select("product_code")
         current = self.current(batch_id)
-        advanced = replay_changes(current.join(in_order, "product_code", "left_semi"),
-                                  batch.join(in_order, "product_code", "left_semi"), self.brackets)
-        history = (self.log.read_all(self.spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-                   .join(late, "product_code", "left_semi"))
-        redone = replay_changes(self.base().join(late, "product_code", "left_semi"), history, self.brackets)
+        parts = []
+        if not in_order.isEmpty():
+            parts.append(replay_changes(current.join(in_order, "product_code", "left_semi"),
+                                        batch.join(in_order, "product_code", "left_semi"), self.brackets))
+        if not late.isEmpty():
+            history = (self.log.read_all(self.spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
+                       .join(late, "product_code", "left_semi"))
+            parts.append(replay_changes(self.base().join(late, "product_code", "left_semi"), history,
+                                        self.brackets))
         new_seen = (seen.join(marked.select("product_code", "_bmax"), "product_code", "full")
                     .select("product_code", F.greatest("max_seq", "_bmax").alias("max_seq")))
         versions.write_version(new_seen, self.seen_dir, batch_id + 1)
-        self.swap_in(batch_id, marked.select("product_code"), advanced.unionByName(redone))
+        recomputed = self.spark.createDataFrame([], PRODUCT)
+        for part in parts:
+            recomputed = recomputed.unionByName(part)
+        self.swap_in(batch_id, marked.select("product_code"), recomputed)
 
 
 class ApplyPriceLists(_TableStream):
