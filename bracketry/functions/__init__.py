@@ -1,0 +1 @@
+"""Column expressions: exact money arithmetic, category text folding, UTC time helpers."""

@@ -66,7 +66,7 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
     Candidates come from Spark's frequent-items sketch (one pass, bounded
     memory, no shuffle); one grouped count over the candidates and "all other
     keys" then gives exact counts and order ranges.  At most ``1 / max_share``
-    keys can qualify, so what reaches the driver is bounded at any data size.
+    keys can qualify, so what reaches Spark's driver is bounded at any data size.
     """
     cands = [c for c in (df.stat.freqItems([key], max_share).first()[0] or []) if c is not None]
     if not cands:
@@ -95,7 +95,7 @@ def max_before_in_order(df: DataFrame, order: str, value: str, name: str,
 
     A running maximum over one global order would put every row in one task.
     Instead the order is cut into ``blocks`` ranges at approximate quantiles
-    (a mergeable sketch; only the cut points reach the driver), each range is
+    (a mergeable sketch; only the cut points reach Spark's driver), each range is
     scanned on its own, and per-range maxima are carried forward through a
     window over one row per range.  Equal orders always share a range, so ties
     never see each other.

@@ -76,7 +76,7 @@ def replay_incremental(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 def batch_cuts(log: DataFrame, batches: int, accuracy: int = 100_000) -> list[int]:
     """Seq values cutting the distinct seqs into ``batches`` runs of near-equal
-    size, from approximate quantiles (only the cut points reach the driver)."""
+    size, from approximate quantiles (only the cut points reach Spark's driver)."""
     probs = [i / batches for i in range(1, batches)]
     cuts = log.select("seq").distinct().agg(F.percentile_approx("seq", probs, accuracy)).first()[0] or []
     return sorted(set(int(c) for c in cuts))

@@ -1,0 +1 @@
+"""Structured Streaming sources, exactly-once batch sinks and stream jobs."""

@@ -1,6 +1,6 @@
 """Plain-Python models of the pricing rule and the change-log replay.
 
-They run record by record on small inputs and serve as brute-force references
+They run record by record on small inputs and serve as brute-force checks
 for the Spark jobs.
 """
 
