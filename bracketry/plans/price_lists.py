@@ -146,3 +146,22 @@ def price_action_impact(spark: SparkSession, tables_dir: str, max_actions: int =
                     F.coalesce("final_after", zero).alias("final_after"),
                     F.coalesce("bracket_moves", F.lit(0)).cast("bigint").alias("bracket_moves")))
 
+
+
+def price_list_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each price list would do on its own to the current catalogue: usable
+    lines applied (rows touched), bracket moves, and final-price totals of the
+    touched rows before and after repricing."""
+    t = Tables(spark, tables_dir)
+    brackets = check_brackets(t.tax_bracket)
+    usable = (list_code_prices(t.price_list).where(~F.col("conflict"))
+              .select("list_id", "product_code", F.col("price").alias("_new_price")))
+    touched = t.product.join(usable, "product_code", "inner")
+    priced = with_fresh_pricing(touched, brackets, "_new_price", "n_")
+    new_final = F.when(F.col("n_matched"), F.col("n_final_price")).otherwise(F.col("final_price"))
+    new_bracket = F.when(F.col("n_matched"), F.col("n_bracket_id")).otherwise(F.col("tax_bracket_id"))
+    return priced.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("touched"),
+        F.sum((~new_bracket.eqNullSafe(F.col("tax_bracket_id"))).cast("bigint")).alias("bracket_moves"),
+        sum_money("final_price").alias("final_before"),
+        sum_money(new_final).alias("final_after"))

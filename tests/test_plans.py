@@ -29,3 +29,20 @@ def test_point_lookup_pushes_filter_and_prunes_columns(spark):
     plan = _plan(catalog_reports.lookup_product(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(product_code), EqualTo(product_code,PR-0000000010)]" in plan
     assert "category" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_batch_jobs_have_no_cartesian_product_or_python(spark):
+    import inspect
+
+    from bracketry.plans import catalog_writes, change_log, estimates, price_lists, replay_jobs, snapshots
+    d = data_dir("sf0.001")
+    for module in (catalog_reports, catalog_writes, change_log, estimates, price_lists, replay_jobs, snapshots):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] != ["spark", "tables_dir"]:
+                continue
+            plan = _plan(fn(spark, d))
+            assert "CartesianProduct" not in plan, name
+            assert "EvalPython" not in plan and "PythonUDF" not in plan, name
