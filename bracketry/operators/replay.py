@@ -104,7 +104,9 @@ def replay_states(base: DataFrame, log: DataFrame, brackets: DataFrame,
                  .when(a & (kind == "U") & F.col("rp_matched"), fresh)),
     }
     recs = recs.withColumns({f"_e{n}": e for n, e in events.items()})
-    recs = last_before(recs, KEY, "_block", "seq", {n: F.col(f"_e{n}") for n in events})
+    # the version an applied record closes: the last applied S, I or U before it
+    opens = F.when(a & kind.isin("S", "I", "U"), F.col("seq"))
+    recs = last_before(recs, KEY, "_block", "seq", {**{n: F.col(f"_e{n}") for n in events}, "_opened": opens})
 
     def before(n):
         return F.when(F.col("live_before"), F.col(n))
@@ -115,7 +117,7 @@ def replay_states(base: DataFrame, log: DataFrame, brackets: DataFrame,
     live_after = F.when(a, kind != "D").otherwise(F.col("live_before"))
     return recs.select(
         KEY, "seq", "op", "origin", "sets_name", "sets_price", "changed_at", "_block", "applied", "live_before",
-        live_after.alias("live_after"),
+        live_after.alias("live_after"), F.when(a, F.col("_opened")).alias("closes_seq"),
         before("_name")["v"].alias("before_product_name"),
         before("_cat")["v"].alias("before_category"),
         before("_price")["v"].alias("before_base_price"),
@@ -187,14 +189,19 @@ def bracket_crossings(states: DataFrame) -> DataFrame:
 def history_versions(states: DataFrame) -> DataFrame:
     """One row per state a product held: the table's rows from ``valid_from_seq``
     NULL, then one per applied ``I`` or ``U``; each version ends at the seq of
-    the code's next applied record (NULL while open)."""
-    applied = F.col("applied") & (F.col("op") != "S")
-    states = materialize(states)
-    nxt = last_before(states, KEY, "_block", "seq", {"_next": F.when(applied, F.col("seq"))}, reverse=True)
-    versions = nxt.where(F.col("applied") & F.col("op").isin("S", "I", "U"))
-    return versions.select(
-        KEY, F.when(F.col("op") != "S", F.col("seq")).alias("valid_from_seq"),
-        F.col("_next").alias("valid_to_seq"),
+    the code's next applied record (NULL while open).
+
+    Every applied update or delete closes the open version, whose start it
+    knows (``closes_seq``; an applied insert follows a delete and closes
+    nothing), so the
+    end of each version is an equi-join on (code, seq).  Seqs are unique, so
+    the join spreads evenly however many records one code holds.
+    """
+    versions = states.where(F.col("applied") & F.col("op").isin("S", "I", "U"))
+    closers = (states.where(F.col("applied") & F.col("op").isin("U", "D"))
+               .select(KEY, F.col("closes_seq").alias("seq"), F.col("seq").alias("valid_to_seq")))
+    return versions.join(closers, [KEY, "seq"], "left").select(
+        KEY, F.when(F.col("op") != "S", F.col("seq")).alias("valid_from_seq"), "valid_to_seq",
         *[F.col(f"after_{c}").alias(c) for c in _STATE_FIELDS])
 
 
