@@ -26,7 +26,7 @@ from bracketry.functions.money import final_price, tax_amount, to_money
 from bracketry.functions.text import fold_category
 from bracketry.operators.mutations import TOUCHED, _assign, flag_rows, insert_rows
 from bracketry.operators.ranges import assert_no_overlaps, range_join, row_count
-from bracketry.schemas import DERIVED_COLUMNS, MONEY, TOTAL
+from bracketry.schemas import MONEY, TOTAL
 from bracketry.sources.tables import conform
 
 # Bracket tables up to this many rows are turned into one CASE expression,
@@ -300,10 +300,3 @@ def sum_money(col) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
 
-
-__all__ = [
-    "DERIVED_COLUMNS", "apply_price_actions", "apply_price_lists", "assign_prices_unpriced",
-    "backfill", "check_brackets", "conflicting_lines", "derive_prices", "list_code_prices",
-    "merge_assignments", "price_new_rows", "price_on_insert", "reprice_on_update", "sum_money",
-    "with_fresh_pricing",
-]
