@@ -68,9 +68,19 @@ def _upsert_run(spark, frame: DataFrame, table: BatchTable, checkpoint: str) ->
 
 def stream_change_counts_windowed(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                                   out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts by op of records at most an hour late, kept as records stream in."""
+    """Hourly counts by op of records at most an hour late, kept as records stream in.
+
+    Two queries read the stream: one appends each window to ``finished_windows``
+    once the watermark closes it; the other keeps every window's running count
+    in update mode, which is the result returned (windows still open when the
+    input ends are part of it).
+    """
     out = out_dir or run_dir(spark, "stream_change_counts_windowed")
     stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
+    finished = jobs.finished_hourly_change_counts(stream)
+    _await(finished.writeStream.format("parquet").outputMode("append"), f"{out}/checkpoint/finished",
+           f"{out}/finished_windows")
+    stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
     counts = jobs.hourly_change_counts(jobs.dedup_changes(stream))
     table = BatchTable(f"{out}/counts", counts.schema)
     _upsert_run(spark, counts, table, f"{out}/checkpoint/counts")

@@ -56,6 +56,19 @@ def hourly_change_counts(deduped: DataFrame, limit_micros: int = HOUR_MICROS) ->
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "records"))
 
 
+def finished_hourly_change_counts(changes: DataFrame, delay: str = "2 hours",
+                                  limit_micros: int = HOUR_MICROS) -> DataFrame:
+    """Append-mode form of ``hourly_change_counts``: a window is emitted once,
+    when the watermark on ``changed_at`` passes its end.  Counted records land
+    at most an hour after they were made, so a two-hour delay drops none of
+    them; copies share ``changed_at``, so the same watermark bounds the dedup."""
+    on_time = (changes.withWatermark("changed_at", delay).dropDuplicatesWithinWatermark(["seq"])
+               .where(_late_micros() <= F.lit(limit_micros)))
+    return (on_time.groupBy(F.window("changed_at", "1 hour").alias("w"), "op")
+            .agg(F.count(F.lit(1)).alias("records"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "records"))
+
+
 def latest_prices(changes: DataFrame) -> DataFrame:
     """Per code, the price-assigning record with the highest seq seen so far.
     ``max_by`` keeps one row of state per code and ignores repeated copies."""

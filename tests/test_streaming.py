@@ -162,3 +162,20 @@ def test_stream_ingest_feed_equals_batch(spark, dataset):
                                               order_col="submitted_at").collect())
     batch = sorted(tuple(r) for r in snapshots.ingest_product_feed(spark, data_dir(dataset)).collect())
     assert got == batch
+
+
+def test_finished_windows_are_final_counts(spark):
+    schema, chunks = _stage("change_log", "sf0.001", 4, "received_at")
+    src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
+    _land(src, "change_log", schema, chunks, 0)
+    final = {(_utc(r["window_start"]), r["op"]): r["records"] for r in S.stream_change_counts_windowed(
+        spark, data_dir("sf0.001"), source_dir=src, out_dir=out, max_files_per_trigger=1).collect()}
+    finished = spark.read.parquet(os.path.join(out, "finished_windows")).collect()
+    assert finished
+    seen = set()
+    for r in finished:
+        key = (_utc(r["window_start"]), r["op"])
+        assert key not in seen
+        seen.add(key)
+        assert final[key] == r["records"]
