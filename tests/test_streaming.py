@@ -61,9 +61,11 @@ def _utc(ts):
     return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
 
 
-def test_stream_reprice_equals_batch_replay(spark):
-    got = {r["product_code"]: r.asDict() for r in _run_twice(spark, S.stream_reprice_changes, "change_log").collect()}
-    d = data_dir("sf0.001")
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_stream_reprice_equals_batch_replay(spark, dataset):
+    got = {r["product_code"]: r.asDict()
+           for r in _run_twice(spark, S.stream_reprice_changes, "change_log", dataset).collect()}
+    d = data_dir(dataset)
     prows = [r.asDict() for r in spark.read.parquet(f"{d}/product.parquet").collect()]
     lrows = [r.asDict() for r in spark.read.parquet(f"{d}/change_log.parquet").collect()]
     brows = [r.asDict() for r in spark.read.parquet(f"{d}/tax_bracket.parquet").collect()]
