@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bracketry.functions.time import utc_day
 from bracketry.operators import replay as R
 from bracketry.operators.keys import assert_unique_keys
 from bracketry.operators.pricing import check_brackets
@@ -97,3 +98,19 @@ def replay_in_batches(spark: SparkSession, tables_dir: str, batches: int = 10) -
             part = part.where(F.col("seq") <= F.lit(hi))
         current = versions.publish(R.replay_changes(current, part, brackets), table_dir, PRODUCT)
     return current
+
+
+def daily_final_price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of ``changed_at``: applied records, how many of them changed a
+    stored final price, and the net change in the catalogue's total final price
+    (inserts add, deletes subtract; NULL counts as zero).  Summed over all days,
+    the change equals the replayed table's total minus the starting total."""
+    product, log, brackets = _inputs(spark, tables_dir)
+    applied = R.applied_changes(R.replay_states(product, log, brackets))
+    old = F.when(F.col("op") != "I", F.col("before_final_price"))
+    new = F.when(F.col("op") != "D", F.col("after_final_price"))
+    zero = F.lit(0).cast("decimal(10,2)")
+    return (applied.groupBy(utc_day("changed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("applied"),
+                 F.sum((~old.eqNullSafe(new)).cast("bigint")).alias("final_changed"),
+                 F.sum(F.coalesce(new, zero) - F.coalesce(old, zero)).cast("decimal(20,2)").alias("final_delta")))

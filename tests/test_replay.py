@@ -109,3 +109,13 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert later.select(utc_day("ts")).first()[0] == dt.date(2026, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_daily_final_deltas_add_up_to_replayed_total(spark, dataset):
+    d, _, _, _, prows, lrows, brows = _load(spark, dataset)
+    final = model.replay(prows, lrows, brows)
+    start = sum(r["final_price"] or 0 for r in prows)
+    end = sum(r["final_price"] or 0 for r in final.values())
+    total = sum(r["final_delta"] for r in replay_jobs.daily_final_price_impact(spark, d).collect())
+    assert total == end - start
