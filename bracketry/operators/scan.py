@@ -13,8 +13,8 @@ consecutive order values and scans in two levels:
 3. the entry value is joined back on (key, block) and fills in where the block
    itself had no earlier value.
 
-Records are hash-partitioned on (key, block) once; the local windows and block
-aggregates reuse that partitioning.  Only block summaries move after that.
+The records move once, hash-partitioned on (key, block), for the local windows
+and block aggregates of a scan; after that only block summaries move.
 """
 
 from __future__ import annotations

@@ -43,9 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where a plan reads one intermediate result more than once: without it
     each reader would recompute the result (scans, shuffles and all).  The
-    checkpoint is reliable storage, so the copy survives executor loss, and it
-    keeps the result's partitioning, so later windows and aggregates on the
-    same keys need no new shuffle.
+    checkpoint is reliable storage, so the copy survives executor loss.  The
+    copy is read back without a known partitioning, so a later window on the
+    same keys shuffles it once more.
     """
     shared_root(df.sparkSession)
     # Checkpoint files are written by a second pass over the result; keep the

@@ -46,3 +46,13 @@ def test_batch_jobs_have_no_cartesian_product_or_python(spark):
             plan = _plan(fn(spark, d))
             assert "CartesianProduct" not in plan, name
             assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_checkpointed_result_is_the_same_data_read_from_reliable_storage(spark):
+    from pyspark.sql import functions as F
+
+    from bracketry.runtime import materialize
+    df = spark.range(1000).withColumn("k", F.col("id") % 7).repartition(8, "k")
+    kept = materialize(df)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, df.collect()))
+    assert "Scan ExistingRDD" in _plan(kept) or "LogicalRDD" in kept._jdf.queryExecution().optimizedPlan().toString()
