@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from bracketry.functions.time import utc_day
 from bracketry.operators.pricing import with_fresh_pricing
 from bracketry.operators.scan import hot_key_blocks, last_before
-from bracketry.runtime import materialize
+from bracketry.runtime import materialize_partitioned
 from bracketry.schemas import PRODUCT, PRODUCT_COLUMNS
 
 SEED_SEQ = -(2 ** 63)
@@ -76,14 +76,16 @@ def replay_states(base: DataFrame, log: DataFrame, brackets: DataFrame,
 
     kind = F.col("op")
     repriceable = (F.col("origin") == "user") & ((kind == "I") | ((kind == "U") & F.col("sets_price")))
-    recs = materialize(with_fresh_pricing(recs, brackets, "base_price", "rp_", only=repriceable))
+    recs = materialize_partitioned(with_fresh_pricing(recs, brackets, "base_price", "rp_", only=repriceable),
+                                   [KEY, "_block"])
 
     # 1. liveness
     live_ev = F.when(kind.isin("S", "I"), F.lit(True)).when(kind == "D", F.lit(False))
     recs = last_before(recs, KEY, "_block", "seq", {"_live": live_ev})
     live_before = F.coalesce(F.col("_live"), F.lit(False))
     applied = (kind == "S") | ((kind == "I") & ~live_before) | (kind.isin("U", "D") & live_before)
-    recs = materialize(recs.withColumn("live_before", live_before).withColumn("applied", applied).drop("_live"))
+    recs = materialize_partitioned(
+        recs.withColumn("live_before", live_before).withColumn("applied", applied).drop("_live"), [KEY, "_block"])
 
     # 2. values set by applied records
     a = F.col("applied")

@@ -55,3 +55,23 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def materialize_partitioned(df: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
+    """Like ``materialize``, but keep the result hash-partitioned on ``cols``.
+
+    The result is written as a bucketed table in the shared folder and read
+    back; Spark knows a bucketed table's partitioning, so windows, aggregates
+    and joins on ``cols`` need no further shuffle.  Bucketed tables need a
+    catalog entry: with the session's in-memory catalog that entry is private
+    to the session; with any other catalog this falls back to ``materialize``
+    rather than register tables in a shared metastore.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        return materialize(df)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"bracketry_{uuid.uuid4().hex[:16]}"
+    path = f"{shared_root(spark)}/bracketry/_intermediate/{name}"
+    df.write.bucketBy(n, *cols).option("path", path).mode("errorifexists").saveAsTable(name)
+    return spark.table(name)
