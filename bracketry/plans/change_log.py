@@ -14,7 +14,7 @@ from bracketry.operators import checks
 from bracketry.operators.scan import hot_key_blocks, last_before, max_before_in_order
 from bracketry.operators.selection import assigned_column_gate, origin_gate
 from bracketry.plans.common import Tables, publish_table, run_dir
-from bracketry.runtime import materialize
+from bracketry.runtime import materialize_partitioned
 from bracketry.schemas import CHANGE_LOG
 
 LOG_QUARANTINE = T.StructType([T.StructField("seq", T.LongType(), True),
@@ -69,7 +69,7 @@ def price_assignments_with_previous(log: DataFrame) -> DataFrame:
     """
     sets = _distinct(log.where(F.col("sets_price")))
     block = hot_key_blocks(sets, "product_code", "seq")
-    sets = materialize(sets.withColumn("_block", block).repartition("product_code", "_block"))
+    sets = materialize_partitioned(sets.withColumn("_block", block), ["product_code", "_block"])
     scanned = last_before(sets, "product_code", "_block", "seq",
                           {"_prev": F.struct(F.col("base_price").alias("v"))})
     return scanned.withColumn("prev_price", F.col("_prev.v")).drop("_prev", "_block")
