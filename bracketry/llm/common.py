@@ -59,7 +59,8 @@ def attach(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inn
     return left.join(right, same, how).drop("_digest", "_key_digest", *[f"_key_{k}" for k in keys])
 
 
-def running_total(rows: DataFrame, group: list[str], order: str, value: Column, name: str) -> DataFrame:
+def running_total(rows: DataFrame, group: list[str], order: str, value: Column, name: str,
+                  ties_together: bool = False) -> DataFrame:
     """Add the sum of ``value`` over the rows of the group that come before this one.
 
     ``rows`` is read three times, so pass a saved table. ``order`` names a
@@ -67,7 +68,8 @@ def running_total(rows: DataFrame, group: list[str], order: str, value: Column,
     hash: one pass sums the ranges, another adds up inside them. With about the
     square root of the row count as the number of ranges, neither a range nor
     the list of ranges grows faster than that root, so no task holds a whole
-    group. Rows of a group with equal hashes stand in arbitrary order.
+    group. Rows of a group with equal hashes stand in arbitrary order or, with
+    ``ties_together``, all get the sum before the first of them.
     """
     ranges = int(rows.count() ** 0.5) + 1
     upper = F.shiftrightunsigned(F.col(order), 33)
@@ -76,7 +78,8 @@ def running_total(rows: DataFrame, group: list[str], order: str, value: Column,
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(*by).agg(F.sum(value).alias("_sum"))
                .select(*by, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
-    inside = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*by).orderBy(order)
+    inside = (inside.rangeBetween if ties_together else inside.rowsBetween)(Window.unboundedPreceding, -1)
     within = rows.withColumn("_within", F.coalesce(F.sum(value).over(inside), F.lit(0)))
     return (attach(within, offsets, by).withColumn(name, F.col("_offset") + F.col("_within"))
             .drop("_range", "_offset", "_within"))

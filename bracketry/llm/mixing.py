@@ -31,6 +31,10 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
     return sources.withColumn("target", F.least(F.col("weight") * F.lit(level), cap).cast("double"))
 
 
+def _row_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, total_share: float = 1.5,
                 max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """How often each document enters a mix with the given source weights.
@@ -38,7 +42,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, total_share:
     ``docs`` has (doc_id, text, source), ``weights`` has (source, weight) with
     one positive weight per source; a source without one is left out. The mix
     takes ``total_share`` of the sum of all sizes. Returns (doc_id, source,
-    size, source_size, target, repeats), one row for each row of ``docs``.
+    row_hash, size, source_size, target, repeats), one row for each row of
+    ``docs``; ``row_hash`` is the seeded hash of its doc_id and text.
 
     A source with target t and size s repeats every document floor(t / s)
     times. The rest goes once more to the first documents in the order of a
@@ -47,23 +52,30 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, total_share:
     rounded up. The same rows and seed give the same mix.
 
     A null source is a source of its own. A null size counts as 0. Documents of
-    size 0 enter as often as their source's documents do. Rows with equal
-    doc_id and text count separately, in arbitrary order. An empty table gives
+    size 0 enter as often as their source's documents do. Rows of a
+    source with equal doc_id and text each count but are repeated alike. An empty table gives
     an empty result. Other columns are ignored.
     """
     rows = saved(docs.select(
         "doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order")), "mixing")
+        _row_hash(seed).alias("row_hash")), "mixing")
     totals = saved(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "mixing")
     all_words = totals.agg(F.sum("source_size")).first()[0] or 0
     known = weights.where("weight > 0").groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     sources = saved(attach(totals, known, ["source"], "left").fillna(0.0, ["weight"]), "mixing")
     targets = water_fill(sources, all_words * total_share, max_epochs).drop("weight")
 
-    before = running_total(rows, ["source"], "_order", F.col("size"), "_before")
+    before = running_total(rows, ["source"], "row_hash", F.col("size"), "_before", ties_together=True)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rest = F.col("target") - whole * F.col("source_size")
     # Once more if the source's sum comes nearer its target with the document than without.
     extra = (F.col("_before") + F.col("size") / 2 < rest).cast("long")
     return attach(before, targets, ["source"]).select(
-        "doc_id", "source", "size", "source_size", "target", (whole + extra).alias("repeats"))
+        "doc_id", "source", "row_hash", "size", "source_size", "target", (whole + extra).alias("repeats"))
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix`` (from the same rows and seed) says."""
+    repeats = mix.where("repeats > 0").groupBy("source", "row_hash").agg(F.max("repeats").alias("_repeats"))
+    found = attach(docs.withColumn("row_hash", _row_hash(seed)), repeats, ["source", "row_hash"])
+    return found.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int")))).select(docs.columns)

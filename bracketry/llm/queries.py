@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bracketry.llm.common import read, running_total, saved, words
+from bracketry.llm.chat_format import format_chats
+from bracketry.llm.common import attach, read, running_total, saved, words
+from bracketry.llm.decontamination import with_leaks
 from bracketry.llm.line_dedup import apply_bitmaps, line_bitmaps
 from bracketry.llm.mixing import mix_sources
+from bracketry.llm.quality_classifier import train, with_grades
 from bracketry.llm.quality_rules import BASE, CURRENT, passes, quality_ledger
 from bracketry.llm.sharding import shard_documents
 from bracketry.llm.simhash_dedup import simhash_groups
+from bracketry.llm.substring_dedup import repeated_passages
 from bracketry.llm.url_filter import judge_urls
 
 #: URL rules: host, path, action.
@@ -87,3 +91,45 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     cut = apply_bitmaps(docs, line_bitmaps(docs, min_docs=10, min_chars=1))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document, and a digest of what stays when repeated passages of 50 words go."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_passages(docs, min_words=50).select(
+        "doc_id", "text_hash", "n_removed", F.sha2("text", 256).alias("cut_sha256"))
+    tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
+    whole = tokens.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+                          F.sha2(F.array_join("words", " "), 256).alias("whole_sha256"))
+    return attach(whole, cut, ["doc_id", "text_hash"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item that a document contains, up to a twentieth of its characters."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = with_leaks(docs, read(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, grade): one point for good writing and one for not being toxic."""
+    return read(spark, tables_dir, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def graded(docs: DataFrame, rated: DataFrame) -> DataFrame:
+    """Documents with their grades; ``kept`` if they more likely than not deserve both points, or nothing is rated."""
+    judged = with_grades(docs, train(docs, rated), grade=2)
+    return judged.withColumn("kept", F.coalesce(F.col("tail_probability") >= 0.5, F.lit(True)))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected grade of every document, learned from the rated ones, and whether it is kept."""
+    judged = graded(read(spark, tables_dir, "documents"), ratings(spark, tables_dir))
+    return judged.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as one transcript with repaired turns, and what the repair took."""
+    return format_chats(read(spark, tables_dir, "conversations"))
