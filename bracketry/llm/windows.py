@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that a task turns into arrays at a time; a longer document is taken alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 #: Windows of one part of the hash space, on average.
-PART_WINDOWS = 2_000_000
+PART_WINDOWS = 250_000
 
 #: Odd multipliers of the two rolling hashes.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -62,8 +62,22 @@ def rolling_hash(words: np.ndarray, width: int, base: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def sliding_least(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbouring hashes."""
+    n = 1
+    while 2 * n <= width:
+        hashes, n = np.minimum(hashes[:-n], hashes[n:]), 2 * n
+    return np.minimum(hashes[:len(hashes) - (width - n)], hashes[width - n:])
+
+
 def text_windows(texts: list[list[bytes]], width: int) -> Windows:
-    """All windows of the documents, given as lists of words."""
+    """All windows of the documents, given as lists of words.
+
+    The part of the hash space follows from the least hash of the runs of half
+    the length inside a window. Neighbours mostly share it, so that a repeated
+    passage goes to a few parts and comes back as a few rows, however many
+    parts there are.
+    """
     lengths = np.array([len(t) for t in texts], np.int64)
     digests = b"".join([xxhash.xxh3_64_digest(w) for words in texts for w in words])
     words = np.frombuffer(digests, np.uint64)
@@ -71,9 +85,13 @@ def text_windows(texts: list[list[bytes]], width: int) -> Windows:
     place = (np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
     n = max(0, len(words) - width + 1)
     inside = place[:n] + width <= np.repeat(lengths, lengths)[:n]
-    hashes = [rolling_hash(words, width, b)[inside] for b in BASES]
     doc, place = doc[:n][inside], place[:n][inside]
-    return Windows(*hashes, doc, place, np.zeros(len(doc), bool))
+    if not len(doc):
+        return Windows(np.zeros(0, np.uint64), np.zeros(0, np.uint64), doc, place, np.zeros(0, bool))
+    half = width // 2
+    least = sliding_least(rolling_hash(words, half, BASES[0]), width - half + 1)[inside]
+    return Windows(least * np.uint64(BASES[1]), rolling_hash(words, width, BASES[1])[inside], doc, place,
+                   np.zeros(len(doc), bool))
 
 
 def _planes(values: np.ndarray) -> bytes:
