@@ -97,7 +97,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Word counts of every document, and a digest of what stays when repeated passages of 50 words go."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeated_passages(docs, min_words=50).select(
-        "doc_id", "text_hash", "n_removed", F.sha2("text", 256).alias("cut_sha256"))
+        "doc_id", "text_hash", "n_removed", F.sha2("text", 256).alias("cut_sha256")).distinct()
     tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     whole = tokens.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
                           F.sha2(F.array_join("words", " "), 256).alias("whole_sha256"))

@@ -21,7 +21,7 @@ def _places(parts: list[bytes] | None) -> np.ndarray:
 def covered(starts: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
     """Which of ``length`` places lie from ``before`` ahead of some start to ``after`` behind it."""
     steps = np.zeros(length + 1, np.int64)
-    np.add.at(steps, np.maximum(starts - before, 0), 1)
+    np.add.at(steps, np.clip(starts - before, 0, length), 1)
     np.add.at(steps, np.minimum(starts + after, length), -1)
     return np.cumsum(steps[:-1]) > 0
 
@@ -101,7 +101,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     that stay, joined by one space.
 
     A null or empty text has no words. Rows with equal doc_id are not compared
-    with each other, and equal rows give one row. A row without doc_id comes
+    with each other, and equal rows are cut alike. A row without doc_id comes
     after all others. An empty table gives an empty result. Other columns are
     ignored.
     """
@@ -128,6 +128,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 [batch.column("doc_id"), batch.column("tag"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "text_hash", "n_removed", "text"])
 
-    touched = attach(suspects.drop("places").distinct(), starts, ["doc_id", "tag"])
+    touched = attach(suspects.drop("places"), starts, ["doc_id", "tag"])
     return touched.mapInArrow(cut, "doc_id bigint, text_hash bigint, n_removed bigint, text string").withColumn(
         "doc_id", F.when(F.col("doc_id") != LAST_ID, F.col("doc_id")))
