@@ -10,6 +10,7 @@ twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bracketry.operators.keys import assert_unique_keys
@@ -33,33 +34,37 @@ def _await(writer, checkpoint: str, path: str | None = None) -> None:
         raise query.exception()
 
 
-def _dedup_to_files(spark, tables_dir, source_dir, out, max_files) -> str:
-    """Run the deduplicating stage into an exactly-once Parquet file sink."""
-    path = f"{out}/deduped"
-    deduped = jobs.dedup_changes(_stream(spark, tables_dir, source_dir, "change_log", max_files))
-    _await(deduped.writeStream.format("parquet").outputMode("append"), f"{out}/checkpoint/dedup", path)
-    return path
+ALERTS = T.StructType([CHANGE_LOG["seq"], CHANGE_LOG["product_code"], CHANGE_LOG["op"],
+                       CHANGE_LOG["changed_at"], CHANGE_LOG["received_at"],
+                       T.StructField("lateness_seconds", T.LongType(), True)])
+HOURLY_OPS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+                           CHANGE_LOG["op"], T.StructField("records", T.LongType())])
+HOURLY_CODES = T.StructType([T.StructField("window_start", T.TimestampType()), CHANGE_LOG["product_code"],
+                             T.StructField("records", T.LongType())])
+
+
+def _each_batch(stream: DataFrame, handler, checkpoint: str) -> None:
+    _await(stream.writeStream.outputMode("append").foreachBatch(handler), checkpoint)
 
 
 def stream_dedup_changes(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                          out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each change record on exactly once per seq."""
     out = out_dir or run_dir(spark, "stream_dedup_changes")
-    path = _dedup_to_files(spark, tables_dir, source_dir, out, max_files_per_trigger)
-    return spark.read.schema(CHANGE_LOG).parquet(path)
+    records = jobs.change_store(out)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger), records.take,
+                f"{out}/checkpoint/dedup")
+    return records.read_rows(spark)
 
 
 def stream_late_change_alerts(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                               out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per seq on records landing over an hour after they were made."""
     out = out_dir or run_dir(spark, "stream_late_change_alerts")
-    stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
-    alerts = jobs.late_change_alerts(jobs.dedup_changes(stream))
-    _await(alerts.writeStream.format("parquet").outputMode("append"), f"{out}/checkpoint/alerts", f"{out}/alerts")
-    schema = T.StructType([CHANGE_LOG["seq"], CHANGE_LOG["product_code"], CHANGE_LOG["op"],
-                           CHANGE_LOG["changed_at"], CHANGE_LOG["received_at"],
-                           T.StructField("lateness_seconds", T.LongType(), True)])
-    return spark.read.schema(schema).parquet(f"{out}/alerts")
+    alerts = BatchTable(f"{out}/alerts", ALERTS)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger),
+                jobs.OnceEach(out, alerts, jobs.late_change_alerts), f"{out}/checkpoint/alerts")
+    return alerts.read_rows(spark)
 
 
 def _upsert_run(spark, frame: DataFrame, table: BatchTable, checkpoint: str) -> None:
@@ -70,21 +75,21 @@ def stream_change_counts_windowed(spark: SparkSession, tables_dir: str, source_d
                                   out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts by op of records at most an hour late, kept as records stream in.
 
-    Two queries read the stream: one appends each window to ``finished_windows``
-    once the watermark closes it; the other keeps every window's running count
-    in update mode, which is the result returned (windows still open when the
-    input ends are part of it).
+    Two queries read the stream.  One appends each window to ``finished_windows``
+    once the watermark closes it; it is for readers who need a window once, and
+    leaves out files that land later than that.  The other stores the counts of
+    each batch's new records.  Their sums are the result returned, which holds
+    every record whatever the order of the files.
     """
     out = out_dir or run_dir(spark, "stream_change_counts_windowed")
     stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
     finished = jobs.finished_hourly_change_counts(stream)
     _await(finished.writeStream.format("parquet").outputMode("append"), f"{out}/checkpoint/finished",
            f"{out}/finished_windows")
-    stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
-    counts = jobs.hourly_change_counts(jobs.dedup_changes(stream))
-    table = BatchTable(f"{out}/counts", counts.schema)
-    _upsert_run(spark, counts, table, f"{out}/checkpoint/counts")
-    return table.read_latest(spark, ["window_start", "op"]).select("window_start", "window_end", "op", "records")
+    counts = BatchTable(f"{out}/counts", HOURLY_OPS)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger),
+                jobs.OnceEach(out, counts, jobs.hourly_change_counts), f"{out}/checkpoint/counts")
+    return counts.read_rows(spark).groupBy("window_start", "window_end", "op").agg(F.sum("records").alias("records"))
 
 
 def stream_latest_price(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
@@ -101,36 +106,30 @@ def stream_hourly_top_products(spark: SparkSession, tables_dir: str, source_dir:
                                out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per hour, the three codes with most records, kept as records stream in."""
     out = out_dir or run_dir(spark, "stream_hourly_top_products")
-    stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
-    counts = jobs.hourly_product_counts(jobs.dedup_changes(stream))
-    table = BatchTable(f"{out}/hourly_counts", counts.schema)
-    _upsert_run(spark, counts, table, f"{out}/checkpoint/hourly_counts")
-    return jobs.top_per_window(table.read_latest(spark, ["window_start", "product_code"]))
+    counts = BatchTable(f"{out}/hourly_counts", HOURLY_CODES)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger),
+                jobs.OnceEach(out, counts, jobs.hourly_product_counts), f"{out}/checkpoint/hourly_counts")
+    return jobs.top_per_window(counts.read_rows(spark).groupBy("window_start", "product_code")
+                               .agg(F.sum("records").alias("records")))
 
 
 def stream_edit_sessions(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                          out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Editing sessions per product (30-minute quiet gaps), kept as records stream in.
-
-    Two chained streams: deduplication into a file sink, then sessionisation of
-    the deduplicated records with per-code state.
-    """
+    """Editing sessions per product (30-minute quiet gaps), kept as records stream in."""
     out = out_dir or run_dir(spark, "stream_edit_sessions")
-    path = _dedup_to_files(spark, tables_dir, source_dir, out, max_files_per_trigger)
-    deduped = spark.readStream.schema(CHANGE_LOG).parquet(path)
-    folded = jobs.edit_sessions(deduped)
-    table = BatchTable(f"{out}/sessions", sessions.SESSION_OUT)
-    _upsert_run(spark, folded, table, f"{out}/checkpoint/sessions")
-    return jobs.current_sessions(table, spark)
+    handler = sessions.EditSessions(jobs.change_store(out), out)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger), handler,
+                f"{out}/checkpoint/sessions")
+    return handler.current(spark)
 
 
 def stream_ingest_product_feed(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                                out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate submissions as they stream in: accepted rows out, the rest quarantined."""
     out = out_dir or run_dir(spark, "stream_ingest_product_feed")
-    feed = jobs.dedup_feed(_stream(spark, tables_dir, source_dir, "product_feed", max_files_per_trigger))
     handler = jobs.FeedIngest(out)
-    _await(feed.writeStream.outputMode("append").foreachBatch(handler), f"{out}/checkpoint/feed")
+    _each_batch(_stream(spark, tables_dir, source_dir, "product_feed", max_files_per_trigger), handler,
+                f"{out}/checkpoint/feed")
     return handler.accepted.read_rows(spark).select(*PRODUCT_FEED.fieldNames())
 
 

@@ -1,8 +1,9 @@
 """Structured Streaming jobs over change records, price lists and the feed.
 
-Stateless and built-in stateful steps (watermarked deduplication, windowed
-counts, per-key latest values) are plain streaming DataFrames.  Jobs whose
-state *is* the product table run in ``foreachBatch``: each batch stores its
+Per-key latest values are plain streaming DataFrames.  Jobs that need each record
+once store what they received and compare a batch with the stored days it
+touches, so files may land in any order.  Jobs whose state *is* the product
+table run in ``foreachBatch``: each batch stores its
 records, recomputes only the codes it touches from the base table plus all of
 their stored records -- so late, out-of-order and repeated records give the
 same table as a batch run -- and publishes a new complete version.
@@ -10,10 +11,11 @@ same table as a batch run -- and publishes a new complete version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.window import Window
 
 from bracketry.functions.time import whole_seconds_between
@@ -23,8 +25,7 @@ from bracketry.operators.replay import replay_changes
 from bracketry.runtime import materialize
 from bracketry.schemas import CHANGE_LOG, PRICE_LIST, PRODUCT, PRODUCT_FEED
 from bracketry.sources import versions
-from bracketry.streaming import sessions
-from bracketry.streaming.sinks import BATCH_COL, BatchTable
+from bracketry.streaming.sinks import BATCH_COL, BatchTable, OnceTable
 
 HOUR_MICROS = 3_600_000_000
 
@@ -35,10 +36,21 @@ def _late_micros() -> F.Column:
 
 # ------------------------------------------------------------ change records
 
-def dedup_changes(changes: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Drop redelivered copies (same seq).  Copies are exact, so they share
-    ``received_at``; the watermark on landing time bounds the state kept."""
-    return changes.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def change_store(out_dir: str) -> OnceTable:
+    """Change records received so far, each seq once; copies share ``received_at``."""
+    return OnceTable(f"{out_dir}/records", CHANGE_LOG, "seq", "received_at")
+
+
+class OnceEach:
+    """``foreachBatch`` handler: takes each change record once and writes what ``make`` makes of the new ones."""
+
+    def __init__(self, out_dir: str, table: BatchTable, make: Callable[[DataFrame], DataFrame]):
+        self.records = change_store(out_dir)
+        self.table = table
+        self.make = make
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write(self.make(self.records.take(batch, batch_id)), batch_id)
 
 
 def late_change_alerts(deduped: DataFrame, limit_micros: int = HOUR_MICROS) -> DataFrame:
@@ -92,41 +104,23 @@ def top_per_window(counts: DataFrame, n: int = 3) -> DataFrame:
             .select("window_start", "rank", "product_code", "records"))
 
 
-# ---------------------------------------------------------------- sessions
-
-def edit_sessions(deduped: DataFrame, late_bound: str = "4 days") -> DataFrame:
-    """Editing sessions per product, gaps of 30 minutes or more starting a new
-    one; late records (up to ``late_bound``) join or merge sessions."""
-    return (deduped.select("product_code", "changed_at", "sets_price")
-            .withWatermark("changed_at", late_bound)
-            .groupBy("product_code")
-            .applyInPandasWithState(sessions.session_update, sessions.SESSION_OUT, sessions.SESSION_STATE,
-                                    "update", GroupStateTimeout.EventTimeTimeout))
-
-
-def current_sessions(table: BatchTable, spark: SparkSession) -> DataFrame:
-    """Read the sessions table: the latest row per session, live ones only."""
-    latest = table.read_latest(spark, ["product_code", "session_start"])
-    return latest.where("live").select("product_code", "session_start", "session_end", "records", "price_sets")
-
-
 # --------------------------------------------------------------------- feed
 
-def dedup_feed(feed: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Handle each submission once; double uploads are exact copies."""
-    return feed.withWatermark("submitted_at", delay).dropDuplicatesWithinWatermark(["submission_id"])
-
-
 class FeedIngest:
-    """``foreachBatch`` handler splitting submissions into accepted rows and a quarantine."""
+    """``foreachBatch`` handler splitting submissions into accepted rows and a quarantine.
+
+    Each submission is handled once; double uploads are exact copies.
+    """
 
     def __init__(self, out_dir: str):
+        self.received = OnceTable(f"{out_dir}/received", PRODUCT_FEED, "submission_id", "submitted_at")
         self.accepted = BatchTable(f"{out_dir}/accepted", PRODUCT_FEED)
         self.rejected = BatchTable(f"{out_dir}/quarantine", T.StructType([
             T.StructField("submission_id", T.LongType()), T.StructField("reason", T.StringType())]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = checks.split_by_reason(batch, checks.first_failing(checks.feed_rules()),
+        new = self.received.take(batch, batch_id)
+        accepted, rejected = checks.split_by_reason(new, checks.first_failing(checks.feed_rules()),
                                                     "submission_id")
         self.rejected.write(rejected, batch_id)
         self.accepted.write(accepted, batch_id)

@@ -1,81 +1,86 @@
-"""Per-product editing sessions, folded record by record in a pandas state function.
+"""Editing sessions per product, merged batch by batch.
 
-This module holds only the Python that runs inside tasks; it imports nothing
-from the rest of the library and is pickled by value, so executors need not
-have the package installed.
+A session is a run of a product's change records with gaps under 30 minutes.
+Each batch turns its new records and the stored sessions of their products
+into intervals and merges those that lie closer than the gap.  All times are
+compared as instants, so the session time zone has no part in the result.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.window import Window
+
+from bracketry.operators.scan import last_before
+from bracketry.streaming.sinks import BATCH_COL, DAY_MICROS, BatchTable, OnceTable
+
+GAP_MICROS = 30 * 60 * 1_000_000
 
-SESSION_GAP = pd.Timedelta(minutes=30)
 SESSION_OUT = T.StructType([
     T.StructField("product_code", T.StringType()), T.StructField("session_start", T.TimestampType()),
     T.StructField("session_end", T.TimestampType()), T.StructField("records", T.LongType()),
     T.StructField("price_sets", T.LongType()), T.StructField("live", T.BooleanType()),
 ])
-SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.TimestampType())), T.StructField("lasts", T.ArrayType(T.TimestampType())),
-    T.StructField("records", T.ArrayType(T.LongType())), T.StructField("price_sets", T.ArrayType(T.LongType())),
-])
 
 
-def _merge_sessions(sessions: list[tuple], gap: pd.Timedelta) -> list[tuple]:
-    """Merge (start, last, records, price_sets) intervals closer than ``gap``."""
-    merged: list[list] = []
-    for s in sorted(sessions, key=lambda x: (x[0], x[1])):
-        if merged and s[0] - merged[-1][1] < gap:
-            cur = merged[-1]
-            cur[1] = max(cur[1], s[1])
-            cur[2] += s[2]
-            cur[3] += s[3]
-        else:
-            merged.append(list(s))
-    return [tuple(m) for m in merged]
+def merge_intervals(intervals: DataFrame) -> DataFrame:
+    """Merge (product_code, start, last, records, price_sets) closer than the gap; times in microseconds.
+
+    Products are scanned day by day, and only one row per day is carried on, so
+    a product with very many records spreads over as many tasks as it has days.
+    """
+    points = (intervals.groupBy("product_code", "start")
+              .agg(F.max("last").alias("last"), F.sum("records").alias("records"), F.sum("price_sets").alias("price_sets"))
+              .withColumn("_day", F.floor(F.col("start") / DAY_MICROS)))
+    here = Window.partitionBy("product_code", "_day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy("product_code").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    entry = (points.groupBy("product_code", "_day").agg(F.max("last").alias("_reach"))
+             .select("product_code", "_day", F.max("_reach").over(days).alias("_entry")))
+    reach = F.greatest(F.max("last").over(here), "_entry")
+    opens = F.coalesce(F.col("start") - F.col("_reach") >= GAP_MICROS, F.lit(True))
+    marked = points.join(entry, ["product_code", "_day"]).withColumn("_reach", reach)
+    placed = last_before(marked, "product_code", "_day", "start", {"_first": F.when(opens, F.col("start"))}, inclusive=True)
+    return (placed.groupBy("product_code", F.col("_first").alias("start"))
+            .agg(F.max("last").alias("last"), F.sum("records").alias("records"), F.sum("price_sets").alias("price_sets")))
 
 
-def session_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per product code: fold new records into the code's open sessions.
+class EditSessions:
+    """``foreachBatch`` handler keeping the sessions of all records received so far.
 
-    Emits every session that is new or changed, and a ``live = false`` row for
-    each session merged into another.  Sessions that can no longer change (the
-    watermark passed their end) leave the state; a code with no open sessions
-    is dropped when its event-time timeout fires.
+    Writes every session that is new or changed, and a row with ``live`` false
+    for each stored session that became part of an earlier one.
     """
-    code = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    old: list[tuple] = []
-    if state.exists:
-        starts, lasts, recs, sets = state.get
-        old = [(pd.Timestamp(a), pd.Timestamp(b), int(c), int(d)) for a, b, c, d in zip(starts, lasts, recs, sets)]
-    new_points = []
-    for pdf in batches:
-        for ts, sp in zip(pdf["changed_at"], pdf["sets_price"]):
-            t = pd.Timestamp(ts)
-            new_points.append((t, t, 1, int(bool(sp))))
-    merged = _merge_sessions(old + new_points, SESSION_GAP)
-    old_set = set(old)
-    merged_starts = {m[0] for m in merged}
-    rows = [(code, m[0], m[1] + SESSION_GAP, m[2], m[3], True) for m in merged if m not in old_set]
-    rows += [(code, o[0], o[1] + SESSION_GAP, o[2], o[3], False) for o in old if o[0] not in merged_starts]
-    watermark = state.getCurrentWatermarkMs()
-    keep = [m for m in merged if (m[1] + SESSION_GAP).value // 1_000_000 > watermark]
-    if keep:
-        state.update(([m[0] for m in keep], [m[1] for m in keep], [m[2] for m in keep], [m[3] for m in keep]))
-        state.setTimeoutTimestamp(int(max(m[1] for m in keep).value // 1_000_000) + 30 * 60 * 1000)
-    else:
-        state.remove()
-    if rows:
-        yield pd.DataFrame(rows, columns=SESSION_OUT.fieldNames())
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def __init__(self, records: OnceTable, out_dir: str):
+        self.records = records
+        self.table = BatchTable(f"{out_dir}/sessions", SESSION_OUT)
+
+    def _stored(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The live sessions, before this batch, of the products it touches."""
+        rows = (self.table.read_all(new.sparkSession).where(F.col(BATCH_COL) < batch_id)
+                .join(new.select("product_code").distinct(), "product_code", "left_semi"))
+        latest = rows.groupBy("product_code", "session_start").agg(
+            F.max_by(F.struct("session_end", "records", "price_sets", "live"), BATCH_COL).alias("s"))
+        return latest.where("s.live").select(
+            "product_code", F.unix_micros("session_start").alias("start"),
+            (F.unix_micros("s.session_end") - GAP_MICROS).alias("last"), "s.records", "s.price_sets")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.records.take(batch, batch_id)
+        at = F.unix_micros("changed_at")
+        points = new.select("product_code", at.alias("start"), at.alias("last"), F.lit(1).cast("long").alias("records"),
+                            F.coalesce("sets_price", F.lit(False)).cast("long").alias("price_sets"))
+        stored = self._stored(new, batch_id)
+        merged = merge_intervals(points.unionByName(stored))
+        changed = merged.join(stored, merged.columns, "left_anti").withColumn("live", F.lit(True))
+        gone = stored.join(merged, ["product_code", "start"], "left_anti").withColumn("live", F.lit(False))
+        self.table.write(changed.unionByName(gone).select(
+            "product_code", F.timestamp_micros("start").alias("session_start"),
+            F.timestamp_micros(F.col("last") + GAP_MICROS).alias("session_end"), "records", "price_sets", "live"), batch_id)
+
+    def current(self, spark) -> DataFrame:
+        """The sessions of everything received so far."""
+        latest = self.table.read_latest(spark, ["product_code", "session_start"])
+        return latest.where("live").select("product_code", "session_start", "session_end", "records", "price_sets")

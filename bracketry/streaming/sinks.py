@@ -53,3 +53,42 @@ class BatchTable:
         cols = [c for c in self.schema.fieldNames() if c not in keys]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_COL)).alias("_r"))
         return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+DAY_MICROS = 86_400_000_000
+
+
+class OnceTable(BatchTable):
+    """A batch table that takes each record once, in whatever order copies arrive.
+
+    Copies of a record share ``key`` and the time in ``landed``.  A batch is
+    therefore compared only with the stored records of the days it contains:
+    filters on ``landed`` reach the Parquet scan, and nothing has to be kept in
+    stream state or given up as too late.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, key: str, landed: str):
+        super().__init__(path, schema)
+        self.key = key
+        self.landed = landed
+
+    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's records that no earlier batch held; return them.
+
+        A retried batch gets the rows that it stored the first time.
+        """
+        spark = batch.sparkSession
+        if not self.done(spark, batch_id):
+            landed = F.col(self.landed)
+            days = batch.select(F.floor(F.unix_micros(landed) / DAY_MICROS).alias("day")).distinct().collect()
+            held = F.lit(False)
+            for row in days:
+                if row["day"] is None:
+                    held = held | landed.isNull()
+                else:
+                    start = int(row["day"]) * DAY_MICROS
+                    held = held | ((landed >= F.timestamp_micros(F.lit(start)))
+                                   & (landed < F.timestamp_micros(F.lit(start + DAY_MICROS))))
+            earlier = self.read_all(spark).where(held & (F.col(BATCH_COL) < batch_id)).select(self.key)
+            self.write(batch.dropDuplicates([self.key]).join(earlier, self.key, "left_anti"), batch_id)
+        return spark.read.schema(self.schema).parquet(versions.complete_version(spark, self.path, batch_id))

@@ -13,10 +13,12 @@ import pytest
 
 from bracketry.plans import price_lists, snapshots
 from bracketry.plans import streams as S
+from bracketry.streaming import sessions
 from conftest import data_dir
 import model
 
 HOUR = pd.Timedelta(hours=1)
+any_landing = pytest.mark.parametrize("landing", [None, [2, 0, 3, 1]], ids=["in order", "out of order"])
 
 
 def _stage(table: str, dataset: str, parts: int, order_col: str):
@@ -82,23 +84,26 @@ def test_stream_reprice_with_batches_landing_out_of_order(spark):
     assert got == model.replay(prows, lrows, brows)
 
 
-def test_stream_dedup_emits_each_seq_once(spark):
-    got = _run_twice(spark, S.stream_dedup_changes, "change_log")
+@any_landing
+def test_stream_dedup_emits_each_seq_once(spark, landing):
+    got = _run_twice(spark, S.stream_dedup_changes, "change_log", landing=landing)
     seqs = [r["seq"] for r in got.select("seq").collect()]
     assert len(seqs) == len(set(seqs)) == len(_log())
 
 
-def test_stream_late_alerts(spark):
-    got = {r["seq"]: r["lateness_seconds"] for r in _run_twice(spark, S.stream_late_change_alerts, "change_log").collect()}
+@any_landing
+def test_stream_late_alerts(spark, landing):
+    got = {r["seq"]: r["lateness_seconds"] for r in _run_twice(spark, S.stream_late_change_alerts, "change_log", landing=landing).collect()}
     log = _log()
     late = log[(log.received_at - log.changed_at) > HOUR]
     expected = {int(s): int((r - c).total_seconds() // 1) for s, r, c in zip(late.seq, late.received_at, late.changed_at)}
     assert got == expected
 
 
-def test_stream_windowed_counts(spark):
+@any_landing
+def test_stream_windowed_counts(spark, landing):
     got = {(_utc(r["window_start"]), r["op"]): r["records"]
-           for r in _run_twice(spark, S.stream_change_counts_windowed, "change_log").collect()}
+           for r in _run_twice(spark, S.stream_change_counts_windowed, "change_log", landing=landing).collect()}
     log = _log()
     ok = log[(log.received_at - log.changed_at) <= HOUR]
     hours = ok.changed_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.floor("h")
@@ -114,9 +119,10 @@ def test_stream_latest_price(spark):
     assert got == expected
 
 
-def test_stream_edit_sessions(spark):
+@any_landing
+def test_stream_edit_sessions(spark, landing):
     got = Counter((r["product_code"], _utc(r["session_start"]), _utc(r["session_end"]), r["records"], r["price_sets"])
-                  for r in _run_twice(spark, S.stream_edit_sessions, "change_log").collect())
+                  for r in _run_twice(spark, S.stream_edit_sessions, "change_log", landing=landing).collect())
     log = _log().sort_values(["product_code", "changed_at", "seq"])
     expected = Counter()
     gap = pd.Timedelta(minutes=30)
@@ -137,9 +143,10 @@ def test_stream_edit_sessions(spark):
     assert got == expected
 
 
-def test_stream_hourly_top_products(spark):
+@any_landing
+def test_stream_hourly_top_products(spark, landing):
     got = {(_utc(r["window_start"]), r["rank"]): (r["product_code"], r["records"])
-           for r in _run_twice(spark, S.stream_hourly_top_products, "change_log").collect()}
+           for r in _run_twice(spark, S.stream_hourly_top_products, "change_log", landing=landing).collect()}
     log = _log()
     log = log.assign(h=log.changed_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.floor("h"))
     counts = log.groupby(["h", "product_code"]).size().reset_index(name="n")
@@ -158,10 +165,11 @@ def test_stream_apply_price_lists_equals_batch(spark):
     assert got == batch
 
 
+@any_landing
 @pytest.mark.parametrize("dataset", ["sf0.001"])
-def test_stream_ingest_feed_equals_batch(spark, dataset):
+def test_stream_ingest_feed_equals_batch(spark, dataset, landing):
     got = sorted(tuple(r) for r in _run_twice(spark, S.stream_ingest_product_feed, "product_feed", dataset,
-                                              order_col="submitted_at").collect())
+                                              order_col="submitted_at", landing=landing).collect())
     batch = sorted(tuple(r) for r in snapshots.ingest_product_feed(spark, data_dir(dataset)).collect())
     assert got == batch
 
@@ -181,3 +189,18 @@ def test_finished_windows_are_final_counts(spark):
         assert key not in seen
         seen.add(key)
         assert final[key] == r["records"]
+
+
+def test_sessions_across_a_clock_change(spark):
+    """Two records 20 minutes apart while New York's clocks go forward are one session."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = 1772953200_000_000  # 2026-03-08 07:00 UTC, when the clocks change
+        rows = [("P", at - 600_000_000, at - 600_000_000, 1, 0) for at in (first, first + 1_200_000_000, first + 9_000_000_000)]
+        merged = sessions.merge_intervals(spark.createDataFrame(
+            rows, "product_code string, start long, last long, records long, price_sets long"))
+        assert sorted((r["start"] - first, r["records"]) for r in merged.collect()) == [(-600_000_000, 2), (8_400_000_000, 1)]
+        got = _run_twice(spark, S.stream_edit_sessions, "change_log")
+        assert got.agg({"records": "sum"}).first()[0] == len(_log())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
