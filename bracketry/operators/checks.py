@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bracketry.operators.pricing import with_fresh_pricing
-from bracketry.operators.ranges import find_overlaps, small
+from bracketry.operators.ranges import find_overlaps
 
 MONEY_T = "decimal(10,2)"
 
@@ -90,10 +90,13 @@ def product_rule_counts(product: DataFrame, brackets: DataFrame) -> DataFrame:
     code_counts = product.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
     repeated = code_counts.agg(F.coalesce(F.sum(F.when(
         F.col("product_code").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("v"))
-    priced = with_fresh_pricing(product, brackets, "base_price", "_v_")
-    rate_null = brackets.select(F.col("tax_bracket_id").alias("_v_bracket_id"),
-                                F.col("tax_rate").isNull().alias("_v_null_rate"))
-    priced = priced.join(small(rate_null, brackets), "_v_bracket_id", "left")
+    # Prices are matched once each.  Brackets may overlap here, so a price's
+    # matches are reduced to one row before its products are counted.
+    prices = product.where("base_price is not null").groupBy("base_price").agg(F.count(F.lit(1)).alias("_n"))
+    matched = (with_fresh_pricing(prices, brackets, "base_price", "_v_", keep_rate=True)
+               .groupBy("base_price", "_n").agg(
+                   F.max("_v_matched").alias("_hit"),
+                   F.max(F.col("_v_matched") & F.col("_v_tax_rate").isNull()).alias("_null_rate")))
     p = F.col("base_price")
     nulls = (F.col("tax_bracket_id").isNull().cast("int") + F.col("tax_amount").isNull().cast("int")
              + F.col("final_price").isNull().cast("int"))
@@ -106,22 +109,25 @@ def product_rule_counts(product: DataFrame, brackets: DataFrame) -> DataFrame:
     def count_if(c):
         return F.sum(F.coalesce(c, F.lit(False)).cast("bigint"))
 
-    row = priced.agg(
+    row = product.agg(
         count_if(F.col("product_code").isNull()).alias("null_code"),
         count_if(p.isNull()).alias("null_price"),
         count_if(p < 0).alias("negative_price"),
-        count_if(p.isNotNull() & ~F.col("_v_matched")).alias("no_bracket"),
-        count_if(F.col("_v_matched") & F.col("_v_null_rate")).alias("null_rate_bracket"),
         count_if(partial).alias("partial_derived"),
         count_if(mismatch).alias("final_mismatch"),
     )
+    by_price = matched.agg(F.sum(F.when(~F.col("_hit"), F.col("_n"))).alias("no_bracket"),
+                           F.sum(F.when(F.col("_null_rate"), F.col("_n"))).alias("null_rate_bracket"))
     names = ["null_code", "repeated_code", "null_price", "negative_price", "no_bracket",
              "null_rate_bracket", "partial_derived", "final_mismatch"]
-    flat = row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in row.columns])
-    stacked = flat.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("rule_name"), F.col(c).alias("violations")) for c in flat.columns])).alias("r"))
+
+    def stacked(counts: DataFrame) -> DataFrame:
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("rule_name"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("violations"))
+            for c in counts.columns])))
+
     rep = repeated.select(F.lit("repeated_code").alias("rule_name"), F.col("v").cast("bigint").alias("violations"))
-    out = stacked.select("r.rule_name", "r.violations").unionByName(rep)
+    out = stacked(row).unionByName(stacked(by_price)).unionByName(rep)
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("rule_name"))
     return out.orderBy(order)
 

@@ -58,10 +58,12 @@ def last_before(df: DataFrame, key: str, block: str, order: str, events: Mapping
 
 
 def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 64,
-                   min_rows: int = 1_000, blocks: int = 64) -> Column:
+                   min_rows: int = 1_000, blocks: int = 64,
+                   rows_per_block: int = 1_000_000) -> Column:
     """A block column for ``last_before``: 0 for ordinary keys, and for each key
     holding more than ``max_share`` of the rows (and over ``min_rows``), blocks
-    1..``blocks`` of equal order range.
+    1, 2, ... of equal order range: at least ``blocks`` of them, and as many as
+    keep a block at about ``rows_per_block`` rows.
 
     Candidates come from Spark's frequent-items sketch (one pass, bounded
     memory, no shuffle); one grouped count over the candidates and "all other
@@ -82,7 +84,8 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
     expr = None
     for r in hot:
         span = int(r["hi"]) - int(r["lo"]) + 1
-        bucket = ((F.col(order) - F.lit(int(r["lo"]))) / F.lit(span) * F.lit(blocks)).cast("long") + 1
+        n_blocks = max(blocks, -(-r["n"] // rows_per_block))
+        bucket = ((F.col(order) - F.lit(int(r["lo"]))) / F.lit(span) * F.lit(n_blocks)).cast("long") + 1
         cond = F.col(key) == F.lit(r["_hk"])
         expr = F.when(cond, bucket) if expr is None else expr.when(cond, bucket)
     return expr.otherwise(F.lit(0)).cast("int")

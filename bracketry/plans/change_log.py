@@ -69,7 +69,10 @@ def price_assignments_with_previous(log: DataFrame) -> DataFrame:
     """
     sets = _distinct(log.where(F.col("sets_price")))
     block = hot_key_blocks(sets, "product_code", "seq")
-    sets = materialize_partitioned(sets.withColumn("_block", block), ["product_code", "_block"])
+    # Dealt by the bucket columns first, so that each task writes one bucket, not a file for every one.
+    keys = ["product_code", "_block"]
+    buckets = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = materialize_partitioned(sets.withColumn("_block", block).repartition(buckets, *keys), keys, buckets)
     scanned = last_before(sets, "product_code", "_block", "seq",
                           {"_prev": F.struct(F.col("base_price").alias("v"))})
     return scanned.withColumn("prev_price", F.col("_prev.v")).drop("_prev", "_block")
