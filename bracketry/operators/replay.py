@@ -15,8 +15,10 @@ count once; codes compare exactly; the table's codes start live):
   never reprice.
 
 Taking the last change per code and repricing it is wrong: after 7.50 and then
-an unmatched 12.00 the row holds 12.00 with the tax of 7.50.  The replay is
-instead two ordered scans (``scan.last_before``):
+an unmatched 12.00 the row holds 12.00 with the tax of 7.50.  The final table
+(``replay_changes``) takes each column from the last update that set it, by
+aggregates.  The state around every record (``replay_states``) takes two
+ordered scans (``scan.last_before``):
 
 1. liveness -- a code is live before a record when its last earlier ``I`` or
    ``D`` (the table's own row counts as an ``I``) was an ``I``; that decides
@@ -34,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bracketry.functions.time import utc_day
-from bracketry.operators.pricing import with_fresh_pricing
+from bracketry.operators.pricing import derive_prices, with_fresh_pricing
 from bracketry.operators.scan import hot_key_blocks, last_before
 from bracketry.runtime import materialize_partitioned
 from bracketry.schemas import PRODUCT, PRODUCT_COLUMNS
@@ -135,21 +137,116 @@ def replay_states(base: DataFrame, log: DataFrame, brackets: DataFrame,
     )
 
 
-def final_table(states: DataFrame) -> DataFrame:
-    """The table after the last record of every code: one row per live code.
+def _beside(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Left join of log records with a summary of one row per code.
 
-    ``max_by`` over seq is a partial aggregate, so each task reduces its records
-    before the shuffle on the code.
+    The digest among the join keys makes Spark deal out both sides anew rather
+    than reuse the summary's partitioning, so that adaptive execution can split
+    the records of a hot code over many tasks.
     """
-    last = states.groupBy(KEY).agg(F.max_by(F.struct(
-        F.col("live_after").alias("live"), *[F.col(f"after_{c}").alias(c) for c in _STATE_FIELDS]),
-        F.col("seq")).alias("s"))
-    return last.where(F.col("s.live")).select(KEY, *[F.col(f"s.{c}").alias(c) for c in _STATE_FIELDS])
+    digest = F.xxhash64(KEY).alias("_digest")
+    return rows.select("*", digest).join(summary.select("*", digest), [KEY, "_digest"], "left").drop("_digest")
 
 
-def replay_changes(base: DataFrame, log: DataFrame, brackets: DataFrame, **kw) -> DataFrame:
-    """The product table after the whole log (see module docstring)."""
-    return final_table(replay_states(base, log, brackets, **kw)).select(*PRODUCT_COLUMNS)
+def code_outcomes(base: DataFrame, log: DataFrame, brackets: DataFrame) -> DataFrame:
+    """One row per code of the table or the log: where its final row comes from.
+
+    The last delete of a code, applied or not, leaves it without a row.  So its
+    final row is the first insert after that delete or, without any delete, the
+    table's own row, and every later update applies.  All of this is found by
+    aggregates that reduce the records before they move; no record is ordered
+    and repeated records do no harm.
+
+    ``start_seq`` is the seq of the creating insert, ``SEED_SEQ`` for the table's
+    own row, NULL for a code that ends without a row.  ``stored`` and ``created``
+    are the two possible first rows.  ``name``, ``price`` and ``rated`` are the
+    last values an update set, ``rated`` being the last price that repriced the
+    row under some bracket; each counts only if its ``*_seq`` follows ``start_seq``.
+    """
+    op, seq = F.col("op"), F.col("seq")
+    ended = log.where(op == "D").groupBy(KEY).agg(F.max("seq").alias("ended_seq"))
+    created = (_beside(log.where(op == "I").select(KEY, "seq", "origin", "product_name", "category", "base_price"), ended)
+               .where(F.col("ended_seq").isNull() | (seq > F.col("ended_seq")))
+               .groupBy(KEY).agg(F.min("seq").alias("created_seq"),
+                                 F.min_by(F.struct("origin", "product_name", "category", "base_price"), seq).alias("created")))
+
+    updates = with_fresh_pricing(log.where(op.isin("U", "D")), brackets, "base_price", "_r_",
+                                 only=(op == "U") & F.col("sets_price") & (F.col("origin") == "user"))
+    sets = {"name": ("product_name", (op == "U") & F.col("sets_name")),
+            "price": ("base_price", (op == "U") & F.col("sets_price")),
+            "rated": ("base_price", F.col("_r_matched"))}
+    events = updates.select(KEY, F.when(op == "D", seq).alias("ended_seq"),
+                            *[F.col(c).alias(n) for n, (c, _) in sets.items()],
+                            *[F.when(when, seq).alias(f"{n}_seq") for n, (_, when) in sets.items()])
+    rows = base.select(KEY, F.struct(*_STATE_FIELDS).alias("stored"))
+    per_code = rows.unionByName(events, allowMissingColumns=True).groupBy(KEY).agg(
+        F.any_value("stored", True).alias("stored"), F.max("ended_seq").alias("ended_seq"),
+        *[F.max_by(n, f"{n}_seq").alias(n) for n in sets], *[F.max(f"{n}_seq").alias(f"{n}_seq") for n in sets])
+    kept = F.col("stored").isNotNull() & F.col("ended_seq").isNull()
+    return per_code.join(created, KEY, "full").withColumn(
+        "start_seq", F.when(kept, F.lit(SEED_SEQ)).otherwise(F.col("created_seq")))
+
+
+def follows_start(name: str) -> Column:
+    """Whether the last update of ``name`` in ``code_outcomes`` belongs to the final row."""
+    return F.coalesce(F.col(f"{name}_seq") > F.col("start_seq"), F.lit(False))
+
+
+def replay_changes(base: DataFrame, log: DataFrame, brackets: DataFrame) -> DataFrame:
+    """The product table after the whole log (see module docstring): one row per live code.
+
+    Only the last values matter here, so it needs none of the ordered scans
+    behind ``replay_states``.
+    """
+    own = F.col("start_seq") == SEED_SEQ
+
+    def first(c):
+        return F.when(own, F.col(f"stored.{c}")).otherwise(F.col(f"created.{c}"))
+
+    def of_own_row(c):
+        return F.when(own, F.col(f"stored.{c}")).alias(c)
+
+    rated_on_insert = F.when(~own & (F.col("created.origin") == "user"), F.col("created.base_price"))
+    rows = code_outcomes(base, log, brackets).where(F.col("start_seq").isNotNull()).select(
+        KEY, F.when(follows_start("name"), F.col("name")).otherwise(first("product_name")).alias("product_name"),
+        first("category").alias("category"),
+        F.when(follows_start("price"), F.col("price")).otherwise(first("base_price")).alias("base_price"),
+        of_own_row("tax_bracket_id"), of_own_row("tax_amount"), of_own_row("final_price"),
+        F.when(follows_start("rated"), F.col("rated")).otherwise(rated_on_insert).alias("_rated"))
+    return derive_prices(rows, brackets, price="_rated").select(*PRODUCT_COLUMNS)
+
+
+def last_applied_deletes(base: DataFrame, log: DataFrame) -> DataFrame:
+    """(product_code, seq): the last delete that removed a row, per code of the table that was ever deleted.
+
+    Any insert leaves its code live, so it is the first delete after the last
+    insert before the code's last delete.
+    """
+    op, seq = F.col("op"), F.col("seq")
+    records = log.select(KEY, "seq", "op")
+    deletes = records.where(op == "D")
+    last = deletes.join(base.select(KEY), KEY, "left_semi").groupBy(KEY).agg(F.max("seq").alias("_last"))
+    revived = (_beside(records.where(op == "I"), last).where(seq < F.col("_last"))
+               .groupBy(KEY).agg(F.max("seq").alias("_revived")))
+    bounds = last.join(revived, KEY, "left")
+    return (_beside(deletes, bounds)
+            .where(F.col("_last").isNotNull() & (F.col("_revived").isNull() | (seq > F.col("_revived"))))
+            .groupBy(KEY).agg(F.min("seq").alias("seq")))
+
+
+def compact_log(base: DataFrame, log: DataFrame, brackets: DataFrame) -> DataFrame:
+    """The records of ``log`` that the table after it still depends on, each once.
+
+    For a code with a row at the end: the insert that created the row, if any,
+    and the last updates to set its name, to set its price and to reprice it.
+    For a code of ``base`` that was deleted: its last applied delete.  Replaying
+    them over ``base`` gives the same table as the whole log.
+    """
+    needed = F.array(F.when(F.col("start_seq") != SEED_SEQ, F.col("start_seq")),
+                     *[F.when(follows_start(n), F.col(f"{n}_seq")) for n in ("name", "price", "rated")])
+    kept = (code_outcomes(base, log, brackets).select(F.explode(needed).alias("seq")).where("seq is not null")
+            .unionByName(last_applied_deletes(base, log).select("seq")))
+    return log.join(kept, "seq", "left_semi").dropDuplicates(["seq"]).select(*log.columns)
 
 
 def applied_changes(states: DataFrame) -> DataFrame:
@@ -207,11 +304,6 @@ def history_versions(states: DataFrame) -> DataFrame:
         *[F.col(f"after_{c}").alias(c) for c in _STATE_FIELDS])
 
 
-def dedup_log(log: DataFrame) -> DataFrame:
-    """One record per seq (exact copies collapse)."""
-    return log.dropDuplicates(["seq"])
-
-
 def seq_cut(log: DataFrame, before: Column) -> int | None:
     """The highest seq among records matching ``before``, or None."""
     return log.where(before).agg(F.max("seq")).first()[0]

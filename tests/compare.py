@@ -8,6 +8,7 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["product", "product_prior", "tax_bracket", "price_action", "change_log", "price_list", "product_feed"]
 
@@ -57,3 +58,10 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], ordered: bool = False,
     only_d = list((b - a).elements())[:limit]
     return (f"spark {len(spark_rows)} rows, duckdb {len(duck_rows)} rows; "
             f"only in spark: {only_s}; only in duckdb: {only_d}")
+
+
+def last_states(states):
+    """The product table after the last record of every code, from the states around each record."""
+    after = [c for c in states.columns if c.startswith("after_")]
+    last = states.groupBy("product_code").agg(F.max_by(F.struct("live_after", *after), "seq").alias("s"))
+    return last.where("s.live_after").select("product_code", *[F.col(f"s.{c}").alias(c[6:]) for c in after])

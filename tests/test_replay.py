@@ -10,6 +10,7 @@ from bracketry.functions.time import utc_day
 from bracketry.operators import replay as R
 from bracketry.plans import replay_jobs
 from bracketry.sources.tables import read_table
+from compare import last_states
 from conftest import data_dir
 import model
 
@@ -40,8 +41,22 @@ def test_replay_change_log_equals_model(spark, dataset):
 @pytest.mark.parametrize("blocks,hot_min", [(1, 1), (3, 10), (64, 1)])
 def test_block_split_does_not_change_result(spark, blocks, hot_min):
     _, p, log, b, prows, lrows, brows = _load(spark, "sf0.001")
-    got = _table(R.replay_changes(p, log, b, hot_share=0.001, hot_min_rows=hot_min, blocks=blocks))
-    assert got == model.replay(prows, lrows, brows)
+    states = R.replay_states(p, log, b, hot_share=0.001, hot_min_rows=hot_min, blocks=blocks)
+    assert _table(last_states(states)) == model.replay(prows, lrows, brows)
+
+
+def test_final_table_needs_no_ordered_scan(spark):
+    _, p, log, b, *_ = _load(spark, "sf0.001")
+    plan = R.replay_changes(p, log, b)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "bracketry_" not in plan
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_compacted_log_replays_to_the_same_table(spark, dataset):
+    _, p, log, b, prows, lrows, brows = _load(spark, dataset)
+    small = _rows(R.compact_log(p, log, b))
+    assert len(small) == len({r["seq"] for r in small}) < len({r["seq"] for r in lrows})
+    assert model.replay(prows, small, brows) == model.replay(prows, lrows, brows)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -1,59 +1,47 @@
-"""Random change logs: the block-split Spark replay equals the record-by-record model."""
+"""Random change logs: both ways to replay them, and a replay of the compacted log, equal the record-by-record model."""
 
+import random
 from decimal import Decimal as D
 
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+import pytest
 
-from bracketry.operators.replay import replay_changes
+from bracketry.operators.replay import compact_log, replay_changes, replay_states
 from bracketry.schemas import CHANGE_LOG, PRODUCT, TAX_BRACKET
+from compare import last_states
 import model
 
 # Invented brackets with a gap, a NULL rate and an edge shared by nothing.
 BRACKETS = [(1, "low", D("0.00"), D("2.99"), D("0.0400")), (2, "mid", D("3.00"), D("5.49"), D("0.0600")),
             (3, "high", D("7.00"), D("9.99"), None)]
-CODES = ["A", "B", "C", "H"]
-prices = st.one_of(st.none(), st.sampled_from([D("-1.00"), D("0.00"), D("2.99"), D("3.00"), D("5.49"),
-                                               D("6.00"), D("7.50"), D("12.00"), D("2.50")]))
-
-
-@st.composite
-def scenario(draw):
-    base = []
-    for code in draw(st.sets(st.sampled_from(CODES))):
-        base.append((code, draw(st.sampled_from(["n1", None])), "cat", draw(prices),
-                     draw(st.sampled_from([None, 1, 2])), draw(st.sampled_from([None, D("0.10")])), None))
-    n = draw(st.integers(0, 40))
-    seqs = draw(st.lists(st.integers(0, 10_000), min_size=n, max_size=n, unique=True))
+PRICES = [None, D("-1.00"), D("0.00"), D("2.99"), D("3.00"), D("5.49"), D("6.00"), D("7.50"), D("12.00"), D("2.50")]
+
+
+def random_case(seed, codes=200, records=1500):
+    """An invented table and log: short histories for most codes, a long one for H, some records repeated."""
+    r = random.Random(seed)
+    names = [f"C{i}" for i in range(codes)] + ["H"]
+    base = [(c, r.choice(["n1", None]), "cat", r.choice(PRICES), r.choice([None, 1, 2]), r.choice([None, D("0.10")]), None)
+            for c in names if r.random() < 0.5]
     log = []
-    for s in seqs:
-        code = draw(st.sampled_from(CODES + ["H", "H", "H"]))
-        op = draw(st.sampled_from(["I", "U", "U", "D"]))
-        origin = draw(st.sampled_from(["user", "user", "rule"]))
-        if op == "I":
-            rec = (s, code, op, origin, True, True, f"i{s}", "c", draw(prices), None, None)
-        elif op == "U":
-            sn, sp = draw(st.booleans()), draw(st.booleans())
-            rec = (s, code, op, origin, sn, sp, f"u{s}" if sn else None, None, draw(prices) if sp else None, None, None)
-        else:
-            rec = (s, code, op, origin, False, False, None, None, None, None, None)
-        log.append(rec)
-        if draw(st.integers(0, 9)) == 0:
-            log.append(rec)
+    for s in r.sample(range(10 * records), records):
+        code = "H" if r.random() < 0.2 else r.choice(names)
+        op, origin = r.choice("IUUD"), r.choice(["user", "user", "rule"])
+        sets_name, sets_price = (True, True) if op == "I" else (op == "U" and r.random() < 0.5, op == "U" and r.random() < 0.5)
+        rec = (s, code, op, origin, sets_name, sets_price, f"{op}{s}" if sets_name else None,
+               "c" if op == "I" else None, r.choice(PRICES) if sets_price else None, None, None)
+        log += [rec] * r.choice([1] * 9 + [2])
     return base, log
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(case=scenario(), blocks=st.sampled_from([1, 2, 5]))
-def test_random_logs_match_model(spark, case, blocks):
-    base, log = case
+@pytest.mark.parametrize("seed,blocks", [(1, 1), (2, 2), (3, 5), (4, 64)])
+def test_random_logs_match_model(spark, seed, blocks):
+    base, log = random_case(seed)
     b = spark.createDataFrame(BRACKETS, TAX_BRACKET)
     p = spark.createDataFrame(base, PRODUCT)
     lg = spark.createDataFrame(log, CHANGE_LOG)
-    got = {r["product_code"]: r.asDict() for r in replay_changes(p, lg, b, hot_share=0.2, hot_min_rows=1,
-                                                                  blocks=blocks).collect()}
-    names = PRODUCT.fieldNames()
-    expected = model.replay([dict(zip(names, r)) for r in base],
+    expected = model.replay([dict(zip(PRODUCT.fieldNames(), r)) for r in base],
                             [dict(zip(CHANGE_LOG.fieldNames(), r)) for r in log],
                             [dict(zip(TAX_BRACKET.fieldNames(), r)) for r in BRACKETS])
-    assert got == expected
+    scanned = last_states(replay_states(p, lg, b, hot_share=0.1, hot_min_rows=1, blocks=blocks))
+    for table in (scanned, replay_changes(p, lg, b), replay_changes(p, compact_log(p, lg, b), b)):
+        assert {r["product_code"]: r.asDict() for r in table.collect()} == expected
