@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from bracketry.operators.pricing import with_fresh_pricing
 from bracketry.operators.ranges import find_overlaps
+from bracketry.operators.scan import max_before_in_order
 
 MONEY_T = "decimal(10,2)"
 
@@ -34,18 +35,12 @@ def split_by_reason(df: DataFrame, reason: Column, key: str) -> tuple[DataFrame,
 
 # ----------------------------------------------------------------- brackets
 
-def bracket_problems(brackets: DataFrame, max_rows: int = 10_000) -> DataFrame:
+def bracket_problems(brackets: DataFrame) -> DataFrame:
     """One row per problem in a bracket table: ``overlap`` (pair of brackets
     sharing a price), ``null_bound``, ``reversed``, ``null_rate`` and ``gap``
     (maximal run of cent prices from 0.00 to the highest max_price that no
     bracket holds).  Columns: kind, bracket_id, other_id, gap_from, gap_to.
-
-    The gap scan orders the whole bracket table in one window, so it is only
-    run on a dimension of checked, bounded size.
     """
-    n = brackets.count()
-    if n > max_rows:
-        raise ValueError(f"bracket table has {n} rows; gap scan is for bounded dimensions")
     null_int = F.lit(None).cast("int")
     null_money = F.lit(None).cast(MONEY_T)
     lo, hi, bid = F.col("min_price"), F.col("max_price"), F.col("tax_bracket_id")
@@ -65,9 +60,10 @@ def bracket_problems(brackets: DataFrame, max_rows: int = 10_000) -> DataFrame:
     else:
         cent = F.lit("0.01").cast(MONEY_T)
         valid = brackets.where(lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (hi >= 0))
-        w = Window.orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
-        covered = valid.select(F.greatest(lo, F.lit(0).cast(MONEY_T)).alias("lo"), hi.alias("hi")).withColumn(
-            "reach", F.coalesce(F.max("hi").over(w), F.lit("-0.01").cast(MONEY_T)))
+        reach = (valid.groupBy(F.greatest(lo, F.lit(0).cast(MONEY_T)).alias("lo")).agg(F.max(hi).alias("hi"))
+                 .withColumn("_cents", (F.col("lo") * 100).cast("long")))
+        covered = max_before_in_order(reach, "_cents", "hi", "reach").withColumn(
+            "reach", F.coalesce("reach", F.lit("-0.01").cast(MONEY_T)))
         inner = covered.where(F.col("lo") > F.col("reach") + cent).select(
             (F.col("reach") + cent).cast(MONEY_T).alias("gap_from"), (F.col("lo") - cent).cast(MONEY_T).alias("gap_to"))
         reach_all = valid.agg(F.max(hi).alias("r"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.functions.money import scale_price
-from bracketry.functions.text import category_equals
+from bracketry.functions.text import category_equals, fold_category
 from bracketry.operators.keys import assert_unique_keys, latest_submission_per_code
 from bracketry.operators.mutations import (changed_rows, delete_where, replace_rows, update_by_key,
                                            update_where)
@@ -158,3 +158,16 @@ def delete_products_in_bracket(spark: SparkSession, tables_dir: str, bracket_id:
 def publish_product_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the product table as a new immutable version and read it back."""
     return publish_table(Tables(spark, tables_dir).product, run_dir(spark, "publish_product_version"))
+
+
+def unify_category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every category the spelling most of its products carry (case and
+    trailing spaces folded, ties to the first in binary order), without repricing."""
+    product = Tables(spark, tables_dir).product
+    counts = (product.where("category is not null")
+              .groupBy(fold_category("category").alias("_key"), F.rtrim("category").alias("_spelling"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    chosen = counts.groupBy("_key").agg(F.min_by("_spelling", F.struct(-F.col("_n"), "_spelling")).alias("_spelling"))
+    unified = (product.join(chosen, fold_category("category") == F.col("_key"), "left")
+               .withColumn("category", F.col("_spelling")))
+    return publish_table(unified, run_dir(spark, "unify_category_spellings"))

@@ -119,26 +119,30 @@ def apply_price_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(_apply_actions(product, brackets, t.price_action), run_dir(spark, "apply_price_actions"))
 
 
-def price_action_impact(spark: SparkSession, tables_dir: str, max_actions: int = 100_000) -> DataFrame:
-    """What each price action would do alone to the current catalogue."""
+def price_action_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each price action would do alone to the current catalogue.
+
+    An action treats products of equal price and stored values alike, so these
+    are counted first; the actions then meet one row per such group.
+    """
     t = Tables(spark, tables_dir)
     brackets = check_brackets(t.tax_bracket)
     actions = t.price_action
-    n = actions.count()
-    if n > max_actions:
-        raise ValueError(f"{n} price actions exceed the broadcast limit of {max_actions}")
     acts = (actions.where(F.col("category").isNotNull() & F.col("factor").isNotNull())
             .select("action_id", "factor", fold_category("category").alias("_key")))
-    touched = t.product.join(F.broadcast(acts), fold_category("category") == F.col("_key"), "inner")
-    touched = touched.withColumn("_new_price", to_money(F.col("base_price") * F.col("factor")))
+    alike = (t.product.where("category is not null")
+             .groupBy(fold_category("category").alias("_key"), "base_price", "tax_bracket_id", "final_price")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    touched = alike.join(acts, "_key").withColumn("_new_price", to_money(F.col("base_price") * F.col("factor")))
     priced = with_fresh_pricing(touched, brackets, "_new_price", "n_")
     new_final = F.when(F.col("n_matched"), F.col("n_final_price")).otherwise(F.col("final_price"))
     new_bracket = F.when(F.col("n_matched"), F.col("n_bracket_id")).otherwise(F.col("tax_bracket_id"))
+    n = F.col("_n").cast("decimal(18,0)")
     per_action = priced.groupBy("action_id").agg(
-        F.count(F.lit(1)).alias("touched"),
-        sum_money("final_price").alias("final_before"),
-        sum_money(new_final).alias("final_after"),
-        F.sum((~new_bracket.eqNullSafe(F.col("tax_bracket_id"))).cast("bigint")).alias("bracket_moves"))
+        F.sum("_n").alias("touched"),
+        sum_money(F.col("final_price") * n).alias("final_before"),
+        sum_money(new_final * n).alias("final_after"),
+        F.sum(F.when(~new_bracket.eqNullSafe(F.col("tax_bracket_id")), F.col("_n")).otherwise(0)).alias("bracket_moves"))
     zero = F.lit(0).cast("decimal(20,2)")
     return (actions.select("action_id").join(per_action, "action_id", "left")
             .select("action_id", F.coalesce("touched", F.lit(0)).cast("bigint").alias("touched"),

@@ -13,10 +13,13 @@ from bracketry.operators import replay as R
 from bracketry.operators.keys import assert_unique_keys
 from bracketry.operators.pricing import check_brackets
 from bracketry.plans.common import Tables, publish_table, run_dir
-from bracketry.schemas import PRODUCT
+from bracketry.schemas import CHANGE_LOG, PRODUCT
 from bracketry.sources import versions
 
 AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+AUDITED_BEFORE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+BAD_FROM = dt.datetime(2026, 4, 13, tzinfo=dt.timezone.utc)
+BAD_UNTIL = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -114,3 +117,41 @@ def daily_final_price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("applied"),
                  F.sum((~old.eqNullSafe(new)).cast("bigint")).alias("final_changed"),
                  F.sum(F.coalesce(new, zero) - F.coalesce(old, zero)).cast("decimal(20,2)").alias("final_delta")))
+
+
+def compact_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log reduced to the records that its final table still depends on,
+    written as a table.  Replaying it gives the same table as the whole log."""
+    product, log, brackets = _inputs(spark, tables_dir)
+    return publish_table(R.compact_log(product, log, brackets), run_dir(spark, "compact_change_log"), "change_log",
+                         CHANGE_LOG)
+
+
+def product_state_after_seq(spark: SparkSession, tables_dir: str, seq: int | None = None) -> DataFrame:
+    """The table right after the record ``seq``; by default the last price a user
+    set by an update before June 2026.  Without such a record, the table itself."""
+    product, log, brackets = _inputs(spark, tables_dir)
+    if seq is None:
+        seq = R.seq_cut(log, (F.col("op") == "U") & (F.col("origin") == "user") & F.col("sets_price")
+                        & _before(AUDITED_BEFORE))
+    if seq is None:
+        return product.select(*PRODUCT.fieldNames())
+    return R.replay_changes(product, log.where(F.col("seq") <= seq), brackets)
+
+
+def undo_bad_writes(spark: SparkSession, tables_dir: str, bad_from: dt.datetime = BAD_FROM,
+                    bad_until: dt.datetime = BAD_UNTIL) -> DataFrame:
+    """Leave the writes made from ``bad_from`` until before ``bad_until`` out of
+    the log but keep all later ones; publish the corrected table and return each
+    product whose row differs from the replay of the whole log."""
+    product, log, brackets = _inputs(spark, tables_dir)
+    out_dir = run_dir(spark, "undo_bad_writes")
+    bad = ~_before(bad_from) & _before(bad_until)
+    corrected = publish_table(R.replay_changes(product, log.where(~bad), brackets), out_dir)
+    values = [c for c in PRODUCT.fieldNames() if c != "product_code"]
+    old = R.replay_changes(product, log, brackets).select("product_code", F.struct(*values).alias("old"))
+    new = corrected.select("product_code", F.struct(*values).alias("new"))
+    effect = (F.when(F.col("old").isNull(), "restored").when(F.col("new").isNull(), "removed").otherwise("changed"))
+    return (old.join(new, "product_code", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("product_code", effect.alias("effect"),
+                    *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in values for side in ("old", "new")]))

@@ -134,3 +134,29 @@ def test_daily_final_deltas_add_up_to_replayed_total(spark, dataset):
     end = sum(r["final_price"] or 0 for r in final.values())
     total = sum(r["final_delta"] for r in replay_jobs.daily_final_price_impact(spark, d).collect())
     assert total == end - start
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_state_after_the_last_user_price_of_may(spark, dataset):
+    d, _, _, _, prows, lrows, brows = _load(spark, dataset)
+    june = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    cut = max(r["seq"] for r in lrows if r["op"] == "U" and r["origin"] == "user" and r["sets_price"]
+              and r["changed_at"].replace(tzinfo=dt.timezone.utc) < june)
+    expected = model.replay(prows, [r for r in lrows if r["seq"] <= cut], brows)
+    assert _table(replay_jobs.product_state_after_seq(spark, d)) == expected
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_undone_week_lists_every_row_that_differs(spark, dataset):
+    d, _, _, _, prows, lrows, brows = _load(spark, dataset)
+    good = [r for r in lrows if not replay_jobs.BAD_FROM <= r["changed_at"].replace(tzinfo=dt.timezone.utc)
+            < replay_jobs.BAD_UNTIL]
+    old, new = model.replay(prows, lrows, brows), model.replay(prows, good, brows)
+    expected = {}
+    for code in set(old) | set(new):
+        a, b = old.get(code), new.get(code)
+        if a != b:
+            expected[code] = {"product_code": code, "effect": "restored" if a is None else "removed" if b is None else "changed",
+                              **{f"old_{c}": a and a[c] for c in model.FIELDS}, **{f"new_{c}": b and b[c] for c in model.FIELDS}}
+    got = _table(replay_jobs.undo_bad_writes(spark, d))
+    assert expected and got == expected

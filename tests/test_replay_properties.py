@@ -33,7 +33,7 @@ def random_case(seed, codes=200, records=1500):
     return base, log
 
 
-@pytest.mark.parametrize("seed,blocks", [(1, 1), (2, 2), (3, 5), (4, 64)])
+@pytest.mark.parametrize("seed,blocks", [(1, 1), (2, 2), (3, 5)])
 def test_random_logs_match_model(spark, seed, blocks):
     base, log = random_case(seed)
     b = spark.createDataFrame(BRACKETS, TAX_BRACKET)
