@@ -16,23 +16,18 @@ the price being *assigned*, not on it changing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from bracketry.functions.money import final_price, tax_amount, to_money
 from bracketry.functions.text import fold_category
 from bracketry.operators.mutations import TOUCHED, _assign, flag_rows, insert_rows
-from bracketry.operators.ranges import assert_no_overlaps, range_join, row_count
+from bracketry.operators.ranges import assert_no_overlaps, range_join, row_count, small
 from bracketry.schemas import MONEY, TOTAL
 from bracketry.sources.tables import conform
 
-# Bracket tables up to this many rows are turned into one CASE expression,
-# evaluated inside the scan's code-generated stage; larger ones are joined.
-MAX_INLINE_BRACKETS = 256
-
 
 def check_brackets(brackets: DataFrame) -> DataFrame:
     """Fail when two brackets overlap (the owning bracket would be ambiguous)."""
@@ -203,100 +198,74 @@ def assign_prices_unpriced(product: DataFrame, lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- price actions
 
-def _action_steps(actions: DataFrame) -> DataFrame:
-    """Per folded category, the factors of its actions in order of issue."""
-    return (actions.where(F.col("category").isNotNull() & F.col("factor").isNotNull())
-            .groupBy(fold_category("category").alias("_pa_key"))
-            .agg(F.array_sort(F.collect_list(F.struct("action_id", "factor"))).alias("_pa_steps")))
-
-
-def _bracket_case(brackets: DataFrame, price: Column) -> Column:
-    """A CASE expression giving struct(id, rate) of the bracket holding ``price``,
-    NULL when none does.  Only for a bracket table of checked, small size."""
-    rows = brackets.select("tax_bracket_id", "min_price", "max_price", "tax_rate").collect()
-    out = None
-    for r in rows:
-        if r["min_price"] is None or r["max_price"] is None:
-            continue
-        cond = price.between(F.lit(r["min_price"]).cast(MONEY), F.lit(r["max_price"]).cast(MONEY))
-        val = F.struct(F.lit(r["tax_bracket_id"]).cast("int").alias("id"),
-                       F.lit(r["tax_rate"]).cast("decimal(5,4)").alias("rate"))
-        out = F.when(cond, val) if out is None else out.when(cond, val)
-    null = F.lit(None).cast("struct<id:int,rate:decimal(5,4)>")
-    return null if out is None else out.otherwise(null)
-
-
-def apply_price_actions(product: DataFrame, brackets: DataFrame, actions: DataFrame,
-                        max_actions: int = 100_000) -> DataFrame:
+WRITES = "array<struct<at:struct<time:bigint,kind:int,id:bigint>,price:decimal(10,2),factor:decimal(6,4)>>"
+
+
+def order_of(time: str, kind: int, ident: str) -> Column:
+    """Where a write stands among all others: by time, then kind of write, then id."""
+    return F.struct(F.unix_micros(time).alias("time"), F.lit(kind).alias("kind"),
+                    F.col(ident).cast("bigint").alias("id"))
+
+
+def bracket_test(brackets: DataFrame) -> Callable[[Column], Column]:
+    """A function telling whether some bracket holds a price, as an expression
+    for use inside array functions, where no join can go.  The ranges become one
+    constant: a bracket table is a short list kept by hand."""
+    ranges = [(r["min_price"], r["max_price"]) for r in
+              brackets.where("min_price <= max_price").select("min_price", "max_price").collect()]
+    if not ranges:
+        return lambda price: F.lit(False)
+    held = F.array(*[F.struct(F.lit(lo).cast(MONEY).alias("lo"), F.lit(hi).cast(MONEY).alias("hi"))
+                     for lo, hi in ranges])
+    return lambda price: F.coalesce(F.exists(held, lambda r: price.between(r["lo"], r["hi"])), F.lit(False))
+
+
+def category_steps(actions: DataFrame, at: Column) -> DataFrame:
+    """Per folded category (``_key``), its actions as ``_steps``: writes in the order ``at``."""
+    write = F.struct(at.alias("at"), F.lit(None).cast(MONEY).alias("price"), F.col("factor").alias("factor"))
+    steps = (actions.where(F.col("category").isNotNull() & F.col("factor").isNotNull())
+             .groupBy(fold_category("category").alias("_key"))
+             .agg(F.array_sort(F.collect_list(write)).cast(WRITES).alias("_steps")))
+    return small(steps, actions)
+
+
+def apply_writes(rows: DataFrame, brackets: DataFrame, writes: Column) -> DataFrame:
+    """Apply to each row its own ordered array of price writes (``WRITES``).
+
+    A write gives the row a price or multiplies the one it has, rounded to cents
+    at once, so the order counts.  Each write reprices the row; what remains of
+    that is the pricing of the last price that some bracket held.  So the fold
+    only carries two prices, and the bracket is looked up once, at the end.
+    """
+    in_bracket = bracket_test(brackets)
+    start = F.struct(F.col("base_price").alias("price"), F.lit(None).cast(MONEY).alias("rated"))
+
+    def written(state, w):
+        return F.coalesce(w["price"], to_money(state["price"] * w["factor"]))
+
+    def step(state, w):
+        price = written(state, w)
+        return F.struct(price.alias("price"), F.when(in_bracket(price), price).otherwise(state["rated"]).alias("rated"))
+
+    end = F.aggregate(F.coalesce(writes, F.array().cast(WRITES)), start, step)
+    return derive_prices(rows.withColumn("_end", end).withColumns({
+        "base_price": F.col("_end.price"), "_rated": F.col("_end.rated")}), brackets, price="_rated")
+
+
+def apply_price_actions(product: DataFrame, brackets: DataFrame, actions: DataFrame) -> DataFrame:
     """Apply bulk price actions one after another in ``action_id`` order.
 
     Each action multiplies the price of every product of its category (case and
     trailing spaces folded) by its factor, rounded to cents, and reprices the
-    row -- also for a factor of 1.  Rounding at every step makes the compound
-    change order-dependent, so each product folds its category's factors in
-    order with ``aggregate`` (a JVM-side loop over a short array); the per-step
-    bracket lookup is a CASE expression over the small bracket table.  The
-    action table is broadcast behind a size check.
+    row -- also for a factor of 1.  The products stay where they are: each meets
+    the steps of its category, which are broadcast if the action table is small.
     """
-    n_actions = actions.count()
-    n_brackets = brackets.count()
-    if n_actions > max_actions or n_brackets > MAX_INLINE_BRACKETS:
-        return _apply_price_actions_joined(product, brackets, actions)
-    cols = product.columns
-    steps = _action_steps(actions)
-    joined = product.join(F.broadcast(steps), fold_category("category") == F.col("_pa_key"), "left")
-    init = F.struct(F.col("base_price").alias("p"),
-                    F.lit(None).cast("struct<id:int,rate:decimal(5,4)>").alias("b"),
-                    F.lit(None).cast(MONEY).alias("bp"))
-
-    def step(acc, s):
-        newp = to_money(acc["p"] * s["factor"])
-        found = _bracket_case(brackets, newp)
-        return F.struct(newp.alias("p"),
-                        F.when(found.isNotNull(), found).otherwise(acc["b"]).alias("b"),
-                        F.when(found.isNotNull(), newp).otherwise(acc["bp"]).alias("bp"))
-
-    folded = joined.withColumn("_pa_out", F.aggregate(F.coalesce(F.col("_pa_steps"), F.array().cast(
-        "array<struct<action_id:bigint,factor:decimal(6,4)>>")), init, step))
-    hit = F.col("_pa_out.b").isNotNull()
-    rate = F.col("_pa_out.b.rate")
-    hp = F.col("_pa_out.bp")
-    return folded.withColumns({
-        "base_price": F.col("_pa_out.p"),
-        "tax_bracket_id": F.when(hit, F.col("_pa_out.b.id")).otherwise(F.col("tax_bracket_id")),
-        "tax_amount": F.when(hit, tax_amount(hp, rate)).otherwise(F.col("tax_amount")),
-        "final_price": F.when(hit, final_price(hp, rate)).otherwise(F.col("final_price")),
-    }).select(*cols)
-
-
-def _apply_price_actions_joined(product, brackets, actions):
-    """The same result with joins only, for action or bracket tables too large
-    to inline: one row per (product, step), a range join per step price, and a
-    ``max_by`` per product."""
-    cols = product.columns
-    acts = (actions.where(F.col("category").isNotNull() & F.col("factor").isNotNull())
-            .select(fold_category("category").alias("_pa_key"), "action_id", "factor"))
-    steps = (product.select("product_code", "base_price", fold_category("category").alias("_pa_key"))
-             .join(acts, "_pa_key")
-             .withColumn("_pa_steps", F.array_sort(F.collect_list(F.struct("action_id", "factor")).over(
-                 Window.partitionBy("product_code"))))
-             .withColumn("_pa_n", F.array_position(F.col("_pa_steps"), F.struct("action_id", "factor"))))
-    steps = steps.withColumn("_pa_price", F.aggregate(
-        F.slice(F.col("_pa_steps"), 1, F.col("_pa_n").cast("int")), F.col("base_price"),
-        lambda acc, s: to_money(acc * s["factor"])))
-    priced = with_fresh_pricing(steps, brackets, "_pa_price", "new_")
-    per_code = priced.groupBy("product_code").agg(
-        F.max_by("_pa_price", "action_id").alias("_pl_price"),
-        F.max_by(F.struct(F.col("new_bracket_id").alias("b"), F.col("new_tax_amount").alias("t"),
-                          F.col("new_final_price").alias("f")),
-                 F.when(F.col("new_matched"), F.col("action_id"))).alias("_pl_hit"),
-        F.max(F.when(F.col("new_matched"), F.col("action_id"))).alias("_pl_hit_list"),
-        F.lit(True).alias("_pl_applied"))
-    return merge_assignments(product, per_code).select(*cols)
+    at = F.struct(F.lit(0).cast("bigint").alias("time"), F.lit(0).alias("kind"), F.col("action_id").alias("id"))
+    joined = product.join(category_steps(actions, at), fold_category("category") == F.col("_key"), "left")
+    return apply_writes(joined, brackets, F.col("_steps")).select(*product.columns)
 
 
 def sum_money(col) -> Column:
     """Sum of money values as decimal(20,2), NULLs skipped, 0.00 when none."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
-

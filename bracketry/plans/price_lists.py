@@ -14,6 +14,7 @@ from bracketry.operators.pricing import (apply_price_actions as _apply_actions,
                                          derive_prices, list_code_prices, sum_money,
                                          with_fresh_pricing)
 from bracketry.operators.selection import missing_by_key
+from bracketry.operators.submissions import apply_submissions
 from bracketry.plans.common import Tables, publish_table, run_dir
 from bracketry.schemas import PRICE_LIST
 
@@ -119,6 +120,19 @@ def apply_price_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(_apply_actions(product, brackets, t.price_action), run_dir(spark, "apply_price_actions"))
 
 
+def apply_all_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue brought up to date with every new product, price list and bulk
+    action in order of issue, each written row repriced.  Conflicting list lines
+    go to a quarantine table; the result is published as a new version."""
+    t = Tables(spark, tables_dir)
+    product = t.product
+    assert_unique_keys(product, "product_code", "product")
+    brackets = check_brackets(t.tax_bracket)
+    out_dir = run_dir(spark, "apply_all_submissions")
+    publish_table(conflicting_lines(t.price_list), out_dir, "quarantine", QUARANTINE_LINES)
+    return publish_table(apply_submissions(product, t.product_feed, t.price_list, t.price_action, brackets), out_dir)
+
+
 def price_action_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each price action would do alone to the current catalogue.
 
@@ -151,7 +165,6 @@ def price_action_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("bracket_moves", F.lit(0)).cast("bigint").alias("bracket_moves")))
 
 
-
 def price_list_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each price list would do on its own to the current catalogue: usable
     lines applied (rows touched), bracket moves, and final-price totals of the

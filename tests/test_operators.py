@@ -63,15 +63,6 @@ def test_incomplete_version_is_never_read(spark):
     assert versions.read_latest(spark, root, PRODUCT).count() == 1
 
 
-def test_bulk_actions_join_plan_equals_inline_plan(spark):
-    for dataset in ("sf0.001", "odd"):
-        d = data_dir(dataset)
-        product, brackets, actions = (read_table(spark, d, n) for n in ("product", "tax_bracket", "price_action"))
-        inline = P.apply_price_actions(product, brackets, actions)
-        joined = P.apply_price_actions(product, brackets, actions, max_actions=0)
-        assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect())), dataset
-
-
 def test_backfill_is_idempotent_and_keeps_row_count(spark):
     d = data_dir("odd")
     product, brackets = read_table(spark, d, "product"), read_table(spark, d, "tax_bracket")
