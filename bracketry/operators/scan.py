@@ -60,29 +60,32 @@ def last_before(df: DataFrame, key: str, block: str, order: str, events: Mapping
 def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 64,
                    min_rows: int = 1_000, blocks: int = 64,
                    rows_per_block: int = 1_000_000) -> Column:
-    """A block column for ``last_before``: 0 for ordinary keys, and for each key
-    holding more than ``max_share`` of the rows (and over ``min_rows``), blocks
-    1, 2, ... of equal order range: at least ``blocks`` of them, and as many as
-    keep a block at about ``rows_per_block`` rows.
+    """A block column for ``last_before``: 0 for ordinary keys, and blocks 1, 2,
+    ... of equal order range for each hot key: at least ``blocks`` of them, and
+    as many as keep a block at about ``rows_per_block`` rows.
+
+    A key is hot if it holds more than ``max_share`` of the rows (and over
+    ``min_rows``) or, in a large table, a sixteenth of that share and more rows
+    than one task should take, ``blocks * rows_per_block``.
 
     Candidates come from Spark's frequent-items sketch (one pass, bounded
     memory, no shuffle); one grouped count over the candidates and "all other
-    keys" then gives exact counts and order ranges.  At most ``1 / max_share``
+    keys" then gives exact counts and order ranges.  At most ``16 / max_share``
     keys can qualify, so what reaches Spark's driver is bounded at any data size.
     """
-    cands = [c for c in (df.stat.freqItems([key], max_share).first()[0] or []) if c is not None]
+    cands = [c for c in (df.stat.freqItems([key], max(max_share / 16, 1e-4)).first()[0] or []) if c is not None]
     if not cands:
         return F.lit(0).cast("int")
     group = F.when(F.col(key).isin(cands), F.col(key))
     stats = (df.groupBy(group.alias("_hk")).agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"),
                                                 F.max(order).alias("hi")).collect())
     total = sum(r["n"] for r in stats)
-    threshold = max(int(total * max_share), min_rows)
+    threshold = min(max(int(total * max_share), min_rows), blocks * rows_per_block)
     hot = [r for r in stats if r["_hk"] is not None and r["n"] > threshold]
     if not hot:
         return F.lit(0).cast("int")
     expr = None
-    for r in hot:
+    for r in sorted(hot, key=lambda r: -r["n"]):
         span = int(r["hi"]) - int(r["lo"]) + 1
         n_blocks = max(blocks, -(-r["n"] // rows_per_block))
         bucket = ((F.col(order) - F.lit(int(r["lo"]))) / F.lit(span) * F.lit(n_blocks)).cast("long") + 1
@@ -91,25 +94,44 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
     return expr.otherwise(F.lit(0)).cast("int")
 
 
-def max_before_in_order(df: DataFrame, order: str, value: str, name: str,
-                        blocks: int = 64, accuracy: int = 10_000) -> DataFrame:
+def order_ranges(df: DataFrame, order: str, min_ranges: int = 64, rows_per_range: int = 1_000_000,
+                 finest: int = 4_096) -> list[int]:
+    """Cut points that split ``order`` into ranges of about equal row counts: at
+    least ``min_ranges``, and one for every ``rows_per_range`` rows up to
+    ``finest`` (beyond that the ranges grow).
+
+    One pass: a mergeable sketch gives the ``finest`` quantiles along with the
+    row count, which then decides how many of them are used.
+    """
+    probs = [i / finest for i in range(1, finest)]
+    n, fine = df.agg(F.count(F.lit(1)), F.percentile_approx(order, probs, 10 * finest)).first()
+    ranges = min(finest, max(min_ranges, -(-n // rows_per_range)))
+    fine = fine or []
+    return sorted({int(fine[i * finest // ranges - 1]) for i in range(1, ranges)}) if fine else []
+
+
+def range_of(order: Column, cuts: list[int]) -> Column:
+    """Which of the ranges that end at ``cuts`` (inclusive) holds ``order``.
+    The comparisons form a balanced tree, so a row takes only a few of them."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(order <= F.lit(cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+    return search(0, len(cuts))
+
+
+def max_before_in_order(df: DataFrame, order: str, value: str, name: str, **ranges: int) -> DataFrame:
     """Add ``name``: the maximum of ``value`` over all rows whose integer
     ``order`` is strictly smaller than this row's (NULL when there is none).
 
     A running maximum over one global order would put every row in one task.
-    Instead the order is cut into ``blocks`` ranges at approximate quantiles
-    (a mergeable sketch; only the cut points reach Spark's driver), each range is
-    scanned on its own, and per-range maxima are carried forward through a
-    window over one row per range.  Equal orders always share a range, so ties
-    never see each other.
+    Instead the order is cut into ranges (see ``order_ranges``, which takes the
+    keyword arguments), each range is scanned on its own, and per-range maxima
+    are carried forward through a window over one row per range.  Equal orders
+    always share a range, so ties never see each other.
     """
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = df.agg(F.percentile_approx(order, probs, accuracy)).first()[0] or []
-    cuts = sorted(set(int(c) for c in cuts if c is not None))
-    block = F.lit(len(cuts))
-    for i in reversed(range(len(cuts))):
-        block = F.when(F.col(order) <= F.lit(cuts[i]), F.lit(i)).otherwise(block)
-    tagged = df.withColumn("_mb_block", block.cast("int"))
+    tagged = df.withColumn("_mb_block", range_of(F.col(order), order_ranges(df, order, **ranges)))
     w_local = Window.partitionBy("_mb_block").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_mb_local", F.max(value).over(w_local))
     per_block = tagged.groupBy("_mb_block").agg(F.max(value).alias("_mb_max"))

@@ -33,34 +33,33 @@ def heavy_hitters(df: DataFrame, key: str, count_col: str, min_share: float, rep
     return counted.where(F.col(count_col) >= F.lit(report_share * total))
 
 
-def exact_sample(df: DataFrame, key: str, n: int, seed: int = 17, accuracy: int = 100_000) -> DataFrame:
+def exact_sample(df: DataFrame, key: str, n: int, seed: int = 17) -> DataFrame:
     """A uniform sample of exactly ``n`` rows (all rows if fewer), without replacement.
 
-    Each row gets a pseudo-random rank, ``xxhash64(key, seed)``.  The ``n``
-    smallest ranks are taken without a global sort: an approximate quantile
-    (mergeable sketch) brackets the n-th rank in a narrow band; rows below the
-    band are all in, and only the band's rows are ordered to pick the rest.
+    Each row gets a pseudo-random rank, ``xxhash64(key, seed)``, and the ``n``
+    smallest ranks are taken without a global sort.  Ranks are spread evenly
+    over all 64-bit integers, so the n-th one is known to lie in a narrow band.
+    One pass counts the rows below the band, which are all in; only the band's
+    rows are ordered to pick the rest.  Should many rows share a key and the band
+    miss, all rows are ordered.
     """
     total = df.count()
     if n >= total:
         return df
     ranked = df.withColumn("_rank", F.xxhash64(F.col(key), F.lit(seed)))
-    q = n / total
-    eps = 2.0 / accuracy
-    lo_q, hi_q = max(q - eps, 0.0), min(q + eps, 1.0)
-    lo, hi = ranked.agg(F.percentile_approx("_rank", [lo_q, hi_q], accuracy)).first()[0]
-    below = ranked.where(F.col("_rank") < F.lit(lo))
-    taken = below.count()
-    if taken > n:
+    share = n / total
+    margin = 6 * math.sqrt(share * (1 - share) / total) + 1 / total
+
+    def rank_at(q: float) -> Column:
+        return F.lit(min(max(int((q - 0.5) * 2 ** 64), -2 ** 63), 2 ** 63 - 1))
+
+    below = F.col("_rank") < rank_at(share - margin)
+    band = ~below & (F.col("_rank") <= rank_at(share + margin))
+    taken, near = ranked.agg(F.count_if(below), F.count_if(band)).first()
+    if not taken <= n <= taken + near:
         return ranked.orderBy("_rank", key).limit(n).drop("_rank")
-    band = ranked.where((F.col("_rank") >= F.lit(lo)) & (F.col("_rank") <= F.lit(hi)))
-    need = n - taken
-    band_n = band.count()
-    if band_n < need:
-        rest = ranked.where(F.col("_rank") >= F.lit(lo)).orderBy("_rank", key).limit(need)
-    else:
-        rest = band.orderBy("_rank", key).limit(need)
-    return below.unionByName(rest).drop("_rank")
+    rest = ranked.where(band).orderBy("_rank", key).limit(n - taken)
+    return ranked.where(below).unionByName(rest).drop("_rank")
 
 
 def proportion_interval(successes: Column, n: Column, population: Column, z: float = 1.96):
