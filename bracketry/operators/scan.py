@@ -95,7 +95,7 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
 
 
 def order_ranges(df: DataFrame, order: str, min_ranges: int = 64, rows_per_range: int = 1_000_000,
-                 finest: int = 4_096) -> list[int]:
+                 finest: int = 1_024) -> list[int]:
     """Cut points that split ``order`` into ranges of about equal row counts: at
     least ``min_ranges``, and one for every ``rows_per_range`` rows up to
     ``finest`` (beyond that the ranges grow).
@@ -103,8 +103,8 @@ def order_ranges(df: DataFrame, order: str, min_ranges: int = 64, rows_per_range
     One pass: a mergeable sketch gives the ``finest`` quantiles along with the
     row count, which then decides how many of them are used.
     """
-    probs = [i / finest for i in range(1, finest)]
-    n, fine = df.agg(F.count(F.lit(1)), F.percentile_approx(order, probs, 10 * finest)).first()
+    probs = ", ".join(f"{i / finest}D" for i in range(1, finest))
+    n, fine = df.agg(F.count(F.lit(1)), F.expr(f"percentile_approx(`{order}`, array({probs}), {10 * finest})")).first()
     ranges = min(finest, max(min_ranges, -(-n // rows_per_range)))
     fine = fine or []
     return sorted({int(fine[i * finest // ranges - 1]) for i in range(1, ranges)}) if fine else []
