@@ -50,22 +50,34 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return versions[-1][1] if versions else None
 
 
-def write_version(df: DataFrame, table_dir: str, number: int | None = None) -> str:
+def write_version(df: DataFrame, table_dir: str, number: int | None = None, folder_by: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir``; return its path.
 
     ``number`` pins the version number (a stream batch uses its batch id, so a
     retried batch recognises its own finished output); by default it is one
-    above the highest version present, complete or not.
+    above the highest version present, complete or not.  ``folder_by`` names a
+    column whose values each get a folder of their own (see ``version_folders``).
     """
     spark = df.sparkSession
     if number is None:
         existing = list_versions(spark, table_dir, complete_only=False)
         number = existing[-1][0] + 1 if existing else 0
     path = f"{table_dir.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=folder_by)
     return path
 
 
+def version_folders(spark: SparkSession, table_dir: str, up_to: int, folder_by: str, values: list[int]) -> list[str]:
+    """The folders of ``folder_by`` values in all complete versions numbered ``up_to`` or lower."""
+    if not values:
+        return []
+    fs, jvm = _fs(spark, table_dir)
+    wanted = "{" + ",".join(map(str, values)) + "}"
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/v*/{folder_by}={wanted}")) or []
+    complete = {path.rsplit("/", 1)[1] for n, path in list_versions(spark, table_dir) if n <= up_to}
+    return [status.getPath().toString() for status in found if status.getPath().getParent().getName() in complete]
+
+
 def complete_version(spark: SparkSession, table_dir: str, number: int) -> str | None:
     """Path of a complete version with this number, if one was published."""
     for n, path in list_versions(spark, table_dir):

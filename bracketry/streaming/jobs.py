@@ -25,7 +25,7 @@ from bracketry.operators.replay import replay_changes
 from bracketry.runtime import materialize
 from bracketry.schemas import CHANGE_LOG, PRICE_LIST, PRODUCT, PRODUCT_FEED
 from bracketry.sources import versions
-from bracketry.streaming.sinks import BATCH_COL, BatchTable, OnceTable
+from bracketry.streaming.sinks import BatchTable, KeyedTable, OnceTable
 
 HOUR_MICROS = 3_600_000_000
 
@@ -169,14 +169,15 @@ class RepriceChanges(_TableStream):
     A side table keeps, per code, the highest seq seen.  Codes whose records in
     a batch all come after that continue from their current row with only the
     batch's records; codes receiving a late or repeated record are replayed
-    again from the base table with all their stored records.
+    again from the base table with all their stored records, which are read
+    without those of most other codes.
     """
 
     SEEN = T.StructType([T.StructField("product_code", T.StringType()), T.StructField("max_seq", T.LongType())])
 
     def __init__(self, base, brackets, out_dir):
         super().__init__(base, brackets, out_dir)
-        self.log = BatchTable(f"{out_dir}/log", CHANGE_LOG)
+        self.log = KeyedTable(f"{out_dir}/log", CHANGE_LOG, "product_code")
         self.seen_dir = f"{out_dir}/seen"
         if versions.latest_version(self.spark, self.seen_dir) is None:
             versions.write_version(self.spark.createDataFrame([], self.SEEN), self.seen_dir, 0)
@@ -201,8 +202,7 @@ class RepriceChanges(_TableStream):
             parts.append(replay_changes(current.join(in_order, "product_code", "left_semi"),
                                         batch.join(in_order, "product_code", "left_semi"), self.brackets))
         if not late.isEmpty():
-            history = (self.log.read_all(self.spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-                       .join(late, "product_code", "left_semi"))
+            history = self.log.read_keys(late, batch_id)
             parts.append(replay_changes(self.base().join(late, "product_code", "left_semi"), history,
                                         self.brackets))
         new_seen = (seen.join(marked.select("product_code", "_bmax"), "product_code", "full")
@@ -220,7 +220,7 @@ class ApplyPriceLists(_TableStream):
 
     def __init__(self, base, brackets, out_dir):
         super().__init__(base, brackets, out_dir)
-        self.lines = BatchTable(f"{out_dir}/lines", PRICE_LIST)
+        self.lines = KeyedTable(f"{out_dir}/lines", PRICE_LIST, "product_code")
         quarantine = T.StructType(PRICE_LIST.fields + [T.StructField("reason", T.StringType())])
         self.quarantine = BatchTable(f"{out_dir}/quarantine", quarantine)
 
@@ -229,8 +229,7 @@ class ApplyPriceLists(_TableStream):
             return
         self.lines.write(batch, batch_id)
         touched = batch.where(F.col("product_code").isNotNull()).select("product_code").distinct()
-        lines = (self.lines.read_all(self.spark).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-                 .dropDuplicates(["list_id", "line_no"]).join(touched, "product_code", "left_semi"))
+        lines = self.lines.read_keys(touched, batch_id).dropDuplicates(["list_id", "line_no"])
         self.quarantine.write(conflicting_lines(lines), batch_id)
         base = self.base().join(touched, "product_code", "left_semi")
         self.swap_in(batch_id, touched, apply_price_lists(base, self.brackets, lines))

@@ -55,6 +55,36 @@ class BatchTable:
         return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+class KeyedTable(BatchTable):
+    """A batch table from which the rows of some keys can be read without the rest.
+
+    Every batch keeps its rows in folders by a hash of ``key``, and a read opens
+    only the folders that the wanted keys fall into.  A key with very many rows
+    in one batch still gets them written by several tasks.
+    """
+
+    PART = "_part"
+
+    def __init__(self, path: str, schema: T.StructType, key: str, parts: int = 64):
+        super().__init__(path, schema)
+        self.key = key
+        self.part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if not self.done(df.sparkSession, batch_id):
+            rows = df.select(*self.schema.fieldNames(), self.part.alias(self.PART))
+            versions.write_version(rows.hint("rebalance", F.col(self.PART)), self.path, batch_id, self.PART)
+
+    def read_keys(self, keys: DataFrame, up_to: int) -> DataFrame:
+        """The rows of ``keys`` (a column named like the key) in all batches up to ``up_to``."""
+        spark = keys.sparkSession
+        parts = [r[0] for r in keys.select(self.part).distinct().collect()]
+        folders = versions.version_folders(spark, self.path, up_to, self.PART, parts)
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*folders).join(keys, self.key, "left_semi")
+
+
 DAY_MICROS = 86_400_000_000
 
 

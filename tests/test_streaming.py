@@ -10,10 +10,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bracketry.plans import price_lists, snapshots
 from bracketry.plans import streams as S
 from bracketry.streaming import sessions
+from bracketry.streaming.sinks import KeyedTable
 from conftest import data_dir
 import model
 
@@ -204,3 +207,17 @@ def test_sessions_across_a_clock_change(spark):
         assert got.agg({"records": "sum"}).first()[0] == len(_log())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stored_rows_of_a_key_are_read_without_the_rest(spark, tmp_path):
+    store = KeyedTable(str(tmp_path), T.StructType().add("id", "long").add("code", "string"), "code", parts=16)
+    rows = spark.range(900).select("id", (F.col("id") % 90).cast("string").alias("code"))
+    for batch in range(3):
+        store.write(rows.where(F.col("id") % 3 == batch), batch)
+    store.write(rows, 2)  # a retried batch
+    late = spark.createDataFrame([("7",), ("no such code",)], "code string")
+    got = store.read_keys(late, up_to=2)
+    assert sorted(r["id"] for r in got.collect()) == list(range(7, 900, 90))
+    assert len(got.inputFiles()) * 5 < len(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).inputFiles())
+    assert store.read_keys(late, up_to=0).count() == 0
+    assert store.read_keys(late.limit(0), up_to=2).count() == 0
