@@ -59,6 +59,19 @@ def attach(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inn
     return left.join(right, same, how).drop("_digest", "_key_digest", *[f"_key_{k}" for k in keys])
 
 
+def one_of_each(rows: DataFrame, keys: list[str], job: str) -> DataFrame:
+    """One row for each combination of the keys, any one of those that share it.
+
+    Rows that already are the only ones of their keys are not shuffled, so wide
+    rows cost little where few are repeated.
+    """
+    repeated = saved(rows.groupBy(*keys).count().where("count > 1").select(*keys), job)
+    if repeated.isEmpty():
+        return rows
+    return attach(rows, repeated, keys, "left_anti").union(
+        attach(rows, repeated, keys, "left_semi").dropDuplicates(keys))
+
+
 def running_total(rows: DataFrame, group: list[str], order: str, value: Column, name: str,
                   ties_together: bool = False) -> DataFrame:
     """Add the sum of ``value`` over the rows of the group that come before this one.

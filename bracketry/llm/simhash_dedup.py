@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import pyarrow as pa
@@ -15,19 +16,20 @@ from bracketry.llm.simhash import fingerprint
 BYTES = 8
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint's 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int, also: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, *also, fingerprint) of every row; the fingerprint's 64 bits as a signed long."""
+    names = ["doc_id", *also]
 
     def run(batches):
         for batch in batches:
             prints = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(signed, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(signed, pa.int64())],
+                                             [*names, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, fingerprint bigint")
+    kinds = [f"{n} {docs.schema[n].dataType.simpleString()}" for n in names]
+    return docs.select(*names, F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, ", ".join([*kinds, "fingerprint bigint"]))
 
 
 def _byte(value: Column, position: int) -> Column:
@@ -71,24 +73,25 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                   & (shared >= needed) & (F.bit_count(differ) <= max_bits)).select("u", "v").distinct()
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text, ...).
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, also: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, *also, fingerprint, component, component_id) of every row of ``docs`` (doc_id, text, ...).
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
-    bits; component_id is the smallest doc_id reachable over links. Copies are
-    one fingerprint, so a group of any size is compared once.
+    bits; component_id is the smallest doc_id reachable over links, and
+    component the smallest fingerprint, which is never null. Copies are one
+    fingerprint, so a group of any size is compared once.
 
     A null or empty text has fingerprint 0 and is linked like any other.
     Repeated rows are returned as often as they occur. A row without doc_id is
     grouped too but names no group, unless no row of it has an id: then
     component_id is null. An empty table gives an empty result. Other columns
-    are ignored.
+    than those named in ``also`` are ignored.
     """
-    prints = saved(fingerprints(docs, shingle_words), "simhash")
+    prints = saved(fingerprints(docs, shingle_words, also), "simhash")
     classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
     roots = components(linked_fingerprints(classes, max_bits)).withColumnRenamed("node", "fingerprint")
     members = saved(attach(classes, roots, ["fingerprint"], "left")
                     .withColumn("component", F.coalesce("component", "fingerprint")), "simhash")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = attach(members, least, ["component"]).select("fingerprint", "component_id")
-    return attach(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    named = attach(members, least, ["component"]).select("fingerprint", "component", "component_id")
+    return attach(prints, named, ["fingerprint"]).select("doc_id", *also, "fingerprint", "component", "component_id")

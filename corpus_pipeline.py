@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.llm import queries
-from bracketry.llm.common import read, saved, words
+from bracketry.llm.common import attach, one_of_each, read, saved, words
 from bracketry.llm.decontamination import with_leaks
 from bracketry.llm.mixing import mix_sources, repeat_documents
 from bracketry.llm.sharding import shard_documents
@@ -26,14 +26,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id are one document and stay or go together. Documents
-    without id stay only if nothing in their group has one.
+    Rows without id come after all others. Rows that share an id, or have none,
+    are told apart by their texts; of rows equal in both, any one is kept.
     """
-    groups = simhash_groups(docs, shingle_words=3, max_bits=3)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    groups = simhash_groups(rows, shingle_words=3, max_bits=3, also=["_text_hash"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_hash"))
+    kept = saved(groups.groupBy("component").agg(first.alias("first")).select("first.doc_id", "first._text_hash"),
+                 "corpus_pipeline")
+    keys = ["doc_id", "_text_hash"]
+    return one_of_each(attach(rows, kept, keys, "left_semi"), keys, "corpus_pipeline").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

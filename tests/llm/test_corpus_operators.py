@@ -298,6 +298,15 @@ def test_pipeline_runs_on_odd_tables(spark):
     assert out.count() and out.agg(F.max("shard")).first()[0] < 24
 
 
+def test_one_row_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    a, b, c, d, e = (sentence(i, 60) for i in range(400, 405))
+    rows = [(1, a), (None, a), (None, b), (None, c), (None, c), (None, c.upper()), (5, d), (7, d.upper()), (5, e), (3, e.upper()), (5, d)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == sorted([(1, a), (0, b), (0, c), (5, d), (3, e)])
+
+
 def test_digest_of_kept_words(spark):
     from bracketry.llm import queries
 
