@@ -102,9 +102,10 @@ def train(docs: DataFrame, ratings: DataFrame, max_ratings: int = 8000, seed: in
     """Fit a model to the ratings (doc_id, grade) of documents (doc_id, text, ...).
 
     Takes at most ``max_ratings`` ratings, those with the least seeded hashes
-    of their doc_id, so the same tables give the same model. Null grades and
-    ratings of unknown documents are ignored. None if nothing is rated. With
-    one grade only, every text is expected to have it.
+    of their doc_id, so the same tables give the same model. A rating counts
+    once, however many rows have its doc_id; if their texts differ, one of them
+    is taken. Null grades and ratings of unknown documents are ignored. None if
+    nothing is rated. With one grade only, every text is expected to have it.
     """
     chosen = (ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
               .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "grade").limit(max_ratings))
@@ -113,12 +114,15 @@ def train(docs: DataFrame, ratings: DataFrame, max_ratings: int = 8000, seed: in
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t).tobytes())
 
-    # The ratings are bounded, and so are a text's features.
-    rated = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", "grade", packed("text").alias("features")).toPandas())
+    # The ratings are bounded, and so are a text's features; repeated documents are brought down to one before they leave Spark.
+    votes = chosen.groupBy("doc_id", "grade").agg(F.count("*").alias("votes"))
+    rated = (docs.select("doc_id", "text").join(F.broadcast(votes), "doc_id")
+             .select("doc_id", "grade", "votes", packed("text").alias("features"))
+             .groupBy("doc_id", "grade", "votes").agg(F.min("features").alias("features")).toPandas())
     if rated.empty:
         return None
-    rated = rated.sort_values(["doc_id", "grade", "features"])
+    rated = rated.sort_values(["doc_id", "grade"])
+    rated = rated.loc[rated.index.repeat(rated["votes"])]
     return fit([np.frombuffer(f, np.int32) for f in rated["features"]], rated["grade"].to_numpy())
 
 

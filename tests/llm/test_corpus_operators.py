@@ -259,6 +259,14 @@ def test_grades_of_unseen_texts(spark, docs, nothing):
     assert with_grades(nothing, model, 3).count() == 0
 
 
+def test_repeated_documents_do_not_outweigh_other_ratings(spark):
+    rows = [(i, sentence(i, 30) + " awful" * (i % 2)) for i in range(200)]  # made up for the test
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    ratings = spark.createDataFrame([(i, 1 + (i % 2 == 0)) for i in range(200)], "doc_id long, grade int")
+    once, often = train(table, ratings), train(table.union(spark.createDataFrame([rows[1]] * 3000, table.schema)), ratings)
+    assert np.array_equal(once.weights, often.weights) and np.array_equal(once.thresholds, often.thresholds)
+
+
 def test_chat_repairs(spark):
     # Conversations made up for the test.
     chats = {1: ["user", "assistant"], 2: ["user", "user", "assistant"], 3: ["assistant", "user"], 4: [None, "bot"],
