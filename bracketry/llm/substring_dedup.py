@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketry.llm.common import attach, saved
+from bracketry.llm.common import attach, one_of_each, saved
 from bracketry.llm.windows import PART_WINDOWS, Windows, match_windows, same_hash, text_windows
 
 #: Stands for a missing doc_id: after all others.
@@ -27,7 +27,7 @@ def covered(starts: np.ndarray, before: int, after: int, length: int) -> np.ndar
 
 
 def _anchor_hits(docs: DataFrame, block: int, parts: int) -> DataFrame:
-    """Places where a window of ``block`` words equals a reference block of another document."""
+    """Places where a window of ``block`` words equals a reference block of another row."""
 
     def windows_of(rows: list[dict]) -> Windows:
         found = text_windows([(r["text"] or b"").split() for r in rows], block)
@@ -39,7 +39,8 @@ def _anchor_hits(docs: DataFrame, block: int, parts: int) -> DataFrame:
         if not len(order):
             return order, order
         sizes = np.diff(np.r_[starts, len(order)])
-        doc = ids[windows.doc[order]]
+        # Rows are told apart here, not ids: those that share an id would otherwise all be sent.
+        doc = windows.doc[order]
         shared = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
         # The first window of a shared hash stands for all of them, as a block if any is one.
         block_in = np.logical_or.reduceat(windows.mark[order], starts)
@@ -101,19 +102,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     that stay, joined by one space.
 
     A null or empty text has no words. Rows with equal doc_id are not compared
-    with each other, and equal rows are cut alike. A row without doc_id comes
+    with each other, and equal rows give one row. A row without doc_id comes
     after all others. An empty table gives an empty result. Other columns are
     ignored.
     """
     block = (min_words + 1) // 2
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
                        F.xxhash64("text").alias("tag"), F.col("text").cast("binary").alias("text"))
+    rows = one_of_each(rows, ["doc_id", "tag"], "substring_dedup")
     # A word and its space take about six bytes, which only sets the size of a part.
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // 6 // PART_WINDOWS + 1
 
-    hits = _anchor_hits(rows.withColumn("tag", F.lit(0).cast("long")), block, parts).drop("tag")
-    suspects = saved(attach(rows, hits, ["doc_id"]), "substring_dedup")
+    hits = _anchor_hits(rows, block, parts)
+    suspects = saved(attach(rows, hits, ["doc_id", "tag"]), "substring_dedup")
     starts = _repeated_windows(suspects, min_words, block, parts).withColumnRenamed("places", "starts")
 
     def cut(batches):

@@ -200,6 +200,19 @@ def test_repeated_passages(spark, docs, nothing):
     assert repeated_passages(nothing).count() == 0
 
 
+def test_repeats_in_rows_that_share_an_id(spark, monkeypatch):
+    from bracketry.llm import substring_dedup
+
+    shared, seen = sentence(9, 60), []
+    rows = [(1, shared)] + [(None, f"{sentence(500 + i, 5 + i)} {shared}") for i in range(20)] * 3
+    attach = substring_dedup.attach
+    monkeypatch.setattr(substring_dedup, "attach", lambda *a: seen.append(a[1]) or attach(*a))
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["n_removed"], r["text"]) for r in got) == sorted((60, sentence(500 + i, 5 + i)) for i in range(20))
+    # The places of one text stay with it, instead of gathering under the id.
+    assert seen[0].where(F.size("places") > 0).count() == 21
+
+
 def edit_distance(item, region):
     above = [0] * (len(region) + 1)
     for i, a in enumerate(item):
