@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bracketry.llm.common import attach, saved
@@ -122,6 +122,30 @@ class Transcript:
         self.pieces.append(plain)
 
 
+def with_parts(rows: DataFrame) -> DataFrame:
+    """Add ``part``: which 4096 turns of its conversation a row of distinct ``rows`` belongs to.
+
+    Only conversations longer than that are sorted, in ranges over all columns,
+    so no task holds a whole one.
+    """
+    long = saved(rows.groupBy("conv_id").count().where(F.col("count") > PART_TURNS).select("conv_id"), "chat_format")
+    short = attach(rows, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return short
+    order = ["conv_id", "turn", "role", "text"]
+    many = attach(rows, long, ["conv_id"], "left_semi")
+    ranges = many.count() // (16 * PART_TURNS) + 1
+    placed = saved(many.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                   .select(*order, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_at")),
+                   "chat_format")
+    earlier = Window.partitionBy("conv_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    spans = saved(placed.groupBy("conv_id", "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+                  .select("conv_id", "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")),
+                  "chat_format")
+    part = F.floor((F.col("_at") + F.col("_shift")) / PART_TURNS).cast("long")
+    return short.unionByName(attach(placed, spans, ["conv_id", "_range"]).select(*order, part.alias("part")))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Render the conversations of ``turns`` (conv_id, turn, role, text) with legal turns.
 
@@ -130,8 +154,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     before, changing its role or inserting an empty turn; no text is lost.
 
     Returns (conv_id, part, text, cost, n_merged, n_relabelled, n_inserted).
-    Turns with numbers in the same range of 4096 make a part, and the parts of
-    a conversation, put together in order, make its transcript. The costs of a
+    Every 4096 turns of a conversation make a part, whatever their numbers, and
+    its parts, put together in order, make its transcript. The costs of a
     part between any two states of the turn automaton are all that others need
     to know of it, so a conversation of any length spreads over many tasks.
 
@@ -140,8 +164,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     text is empty. Rows without conv_id make one conversation. An empty table
     gives an empty result. Other columns are ignored.
     """
-    part = F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).cast("long")
-    parts = saved(turns.select("conv_id", part.alias("part"), "turn", "role", "text").distinct()
+    rows = saved(turns.select("conv_id", "turn", "role", "text").distinct(), "chat_format")
+    parts = saved(with_parts(rows)
                   .groupBy("conv_id", "part")
                   .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")), "chat_format")
 

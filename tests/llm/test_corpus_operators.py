@@ -300,6 +300,17 @@ def test_chat_repairs(spark):
     assert format_chats(table.limit(0)).count() == 0
 
 
+def test_parts_are_bounded_without_turn_numbers(spark):
+    # Conversations made up for the test.
+    rows = [(None, None if i % 2 else i % 7, "user", f"said {i:05}") for i in range(9000)] + [(1, 9000, "user", "hello")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = format_chats(table.repartition(5)).orderBy("conv_id", "part").collect()
+    said = [re.findall(r"said \d+", r["text"]) for r in got]
+    assert [(r["conv_id"], r["part"], len(s)) for r, s in zip(got, said)] == [(None, 0, 4096), (None, 1, 4096), (None, 2, 808), (1, 0, 0)]
+    ordered = sorted(rows[:-1], key=lambda r: (r[1] is not None, r[1] or 0, r[3]))
+    assert sum(said, []) == [r[3] for r in ordered]
+
+
 def test_parts_of_a_conversation_cost_what_the_whole_costs():
     pick = random.Random(2)
     for _ in range(50):
