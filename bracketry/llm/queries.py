@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from bracketry.llm.chat_format import format_chats
 from bracketry.llm.common import attach, read, running_total, saved, words
 from bracketry.llm.decontamination import with_leaks
+from bracketry.llm.fill_in_middle import fill_in_middle, restored
+from bracketry.llm.language_id import train as train_languages
+from bracketry.llm.language_id import with_languages
 from bracketry.llm.line_dedup import apply_bitmaps, line_bitmaps
 from bracketry.llm.mixing import mix_sources
 from bracketry.llm.quality_classifier import train, with_grades
@@ -133,3 +136,19 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as one transcript with repaired turns, and what the repair took."""
     return format_chats(read(spark, tables_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that state theirs."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = train_languages(docs.where(~held_out))
+    return with_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("languages.lang").alias("lang_pred"), "languages.score")
+
+
+def middles_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, as digests of the result and of the text restored from it."""
+    fim = fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    return fim.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(restored("text", "form"), 256).alias("restored_sha256"))
