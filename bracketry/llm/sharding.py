@@ -1,8 +1,16 @@
-"""Shards of near-equal size by a k-d tree over document metadata."""
+"""Shards of near-equal size by a k-d tree over document metadata.
+
+The tree is small, one split per shard, and is held as plain values. Level by
+level, sums over histogram bins narrow down every split; all that comes back from
+Spark is one row per node. Rows find their node by a lookup in the finished
+levels, so nothing is joined and no row moves.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,63 +24,103 @@ DIMENSION_BITS, TEXT_BITS, ROW_BITS = 31, 22, 10
 BINS, TOLERANCE = 4096, 0.002
 
 
+@dataclass
+class Node:
+    """A node of one level: how many shards it becomes and where it is split.
+
+    Until ``threshold`` is found, it lies between ``low`` and ``high``; ``below``
+    is the size under ``low`` and ``between`` that of the ``rows`` between them.
+    """
+
+    leaves: int
+    dimension: int = 0
+    threshold: int | None = None
+    wanted: float = 0.0
+    low: int = 0
+    high: int = 0
+    below: int = 0
+    between: int = 0
+    rows: int = 0
+
+    @property
+    def unsettled(self) -> bool:
+        return self.leaves > 1 and self.threshold is None
+
+    def narrow(self, leaf: float) -> None:
+        """Settle on the nearer end once what lies between is negligible, one row or one value."""
+        if self.between <= leaf * TOLERANCE or self.rows == 1 or self.high - self.low <= 1:
+            nearer_low = self.wanted - self.below < self.below + self.between - self.wanted
+            self.threshold = self.low if nearer_low else self.high
+
+    def children(self) -> list[Node]:
+        if self.leaves < 2:
+            return [Node(self.leaves), Node(0)]
+        return [Node(self.leaves // 2), Node(self.leaves - self.leaves // 2)]
+
+
+def _constant(values: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def _positions(docs: DataFrame, dimensions: dict[str, Column]) -> list[Column]:
     """Each dimension scaled to the table's range; nulls and constants at the start."""
-    values = {name: F.coalesce(c.cast("double"), F.lit(0.0)) for name, c in dimensions.items()}
-    ends = docs.agg(*[f(c).alias(f"{f.__name__}_{name}") for name, c in values.items() for f in (F.min, F.max)]).first()
+    values = [F.coalesce(c.cast("double"), F.lit(0.0)) for c in dimensions.values()]
+    ends = docs.agg(*[f(c).alias(f"{f.__name__}{i}") for i, c in enumerate(values) for f in (F.min, F.max)]).first()
     out = []
-    for name, value in values.items():
-        low, high = ends[f"min_{name}"] or 0.0, ends[f"max_{name}"] or 0.0
+    for i, value in enumerate(values):
+        low, high = ends[f"min{i}"] or 0.0, ends[f"max{i}"] or 0.0
         scale = ((1 << DIMENSION_BITS) - 1) / (high - low) if high > low else 0.0
         out.append(F.floor((value - F.lit(low)) * F.lit(scale)).cast("long"))
     return out
 
 
-def _descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    """Move every row of a split node to the child on its side.
-
-    A level has fewer splits than there are shards, and so is small enough to broadcast.
-    """
-    key = F.element_at("_keys", F.col("dimension") + 1)
-    child = F.when(key >= F.col("threshold"), F.col("_node") + F.col("left_leaves")).otherwise(F.col("_node"))
-    return (rows.join(F.broadcast(splits.select("node", "left_leaves", "dimension", "threshold")),
-                      F.col("_node") == F.col("node"), "left")
-            .withColumn("_node", F.coalesce(child, "_node")).drop("node", "left_leaves", "dimension", "threshold"))
-
-
-def _split(rows: DataFrame, nodes: DataFrame, n_dimensions: int) -> DataFrame:
-    """For each node with several leaves: its widest dimension and the weighted quantile to split at."""
-    spans = [F.struct(
-        (F.max(F.element_at("_keys", i + 1)) - F.min(F.element_at("_keys", i + 1))).alias("width"),
-        F.lit(-i).alias("order"), F.lit(i).alias("dimension"), F.min(F.element_at("_keys", i + 1)).alias("low"),
-        F.max(F.element_at("_keys", i + 1)).alias("high")) for i in range(n_dimensions)]
-    found = (rows.join(F.broadcast(nodes.where("leaves > 1")), F.col("_node") == F.col("node"))
-             .groupBy("node", "leaves").agg(F.sum("_size").alias("weight"), F.greatest(*spans, F.lit(None)).alias("s")))
-    left = F.floor(F.col("leaves") / 2).cast("int")
-    search = saved(found.select(
-        "node", "leaves", left.alias("left_leaves"), "s.dimension", (F.col("weight") / F.col("leaves")).alias("leaf"),
-        (F.col("weight") * left / F.col("leaves")).alias("wanted"), F.lit(0).cast("long").alias("below"),
-        F.col("weight").alias("between"), F.col("s.low").alias("low"), (F.col("s.high") + 1).alias("high")), "sharding")
-    # Narrow [low, high) around the wanted weight until what lies between is negligible or one value.
-    while search.where((F.col("between") > F.col("leaf") * TOLERANCE) & (F.col("high") - F.col("low") > 1)).limit(1).count():
-        key = F.element_at("_keys", F.col("dimension") + 1)
-        step = F.expr(f"(high - low + {BINS - 1}) div {BINS}")
-        bins = (rows.join(F.broadcast(search), F.col("_node") == F.col("node"))
-                .where((key >= F.col("low")) & (key < F.col("high")))
-                .withColumn("_step", step).withColumn("_key", key)
-                .groupBy(*search.columns, F.expr("(_key - low) div _step").alias("bin"))
-                .agg(F.sum("_size").alias("here")))
-        upward = Window.partitionBy("node").orderBy("bin")
-        upto = F.col("below") + F.sum("here").over(upward)
-        inner = (bins.withColumn("upto", upto).where(F.col("upto") >= F.col("wanted"))
-                 .withColumn("first", F.row_number().over(upward)).where("first = 1")
-                 .withColumn("_low", F.col("low") + F.col("bin") * step))
-        search = saved(inner.select(
-            "node", "leaves", "left_leaves", "dimension", "leaf", "wanted", (F.col("upto") - F.col("here")).alias("below"),
-            F.col("here").alias("between"), F.col("_low").alias("low"),
-            F.least("high", F.col("_low") + step).alias("high")), "sharding")
-    nearer_low = F.col("wanted") - F.col("below") < F.col("below") + F.col("between") - F.col("wanted")
-    return search.withColumn("threshold", F.when(nearer_low, F.col("low")).otherwise(F.col("high")))
+def _place(keys: Column, levels: list[list[Node]]) -> Column:
+    """The number of a row's node below ``levels``; node i has the children 2i and 2i + 1."""
+    splits = _constant([[{"d": n.dimension, "t": n.threshold} for n in level] for level in levels],
+                       "array<array<struct<d:int,t:bigint>>>")
+
+    def descend(node: Column, level: Column) -> Column:
+        right = F.coalesce(F.get(keys, F.get(level, node)["d"]) >= F.get(level, node)["t"], F.lit(False))
+        return node * 2 + right.cast("int")
+
+    return F.aggregate(splits, F.lit(0), descend)
+
+
+def _start(rows: DataFrame, nodes: list[Node], n_dimensions: int) -> None:
+    """Give every node to be split its widest dimension and the ends of its values there."""
+    spans = [F.struct((F.max(F.col("keys")[i]) - F.min(F.col("keys")[i])).alias("width"), F.lit(-i).alias("order"),
+                      F.min(F.col("keys")[i]).alias("low"), F.max(F.col("keys")[i]).alias("high")) for i in range(n_dimensions)]
+    found = rows.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.greatest(*spans, F.lit(None)).alias("s"))
+    for r in found.collect():
+        node = nodes[r["node"]]
+        if node.leaves > 1:
+            node.dimension, node.low, node.high = -r["s"]["order"], r["s"]["low"], r["s"]["high"] + 1
+            node.between, node.rows, node.wanted = r["size"], r["rows"], r["size"] * (node.leaves // 2) / node.leaves
+
+
+def _search(rows: DataFrame, nodes: list[Node], leaf: float) -> None:
+    """Narrow the splits around the wanted size until each has its threshold."""
+    for node in nodes:
+        if node.leaves > 1:
+            node.narrow(leaf)
+    while any(n.unsettled for n in nodes):
+        search = _constant([{"d": n.dimension, "low": n.low, "high": n.high, "step": -(-(n.high - n.low) // BINS),
+                             "rest": n.wanted - n.below} if n.unsettled else None for n in nodes],
+                           "array<struct<d:int,low:bigint,high:bigint,step:bigint,rest:double>>")
+        here = rows.withColumn("s", F.get(search, F.col("node"))).withColumn("key", F.get("keys", F.col("s.d")))
+        bins = (here.where((F.col("key") >= F.col("s.low")) & (F.col("key") < F.col("s.high")))
+                .groupBy("node", F.expr("(key - s.low) div s.step").alias("bin"))
+                .agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.first("s.rest").alias("rest")))
+        upto = F.sum("size").over(Window.partitionBy("node").orderBy("bin"))
+        reached = (bins.withColumn("upto", upto).where(F.col("upto") >= F.col("rest"))
+                   .groupBy("node").agg(F.min(F.struct("bin", "upto", "size", "rows")).alias("b")))
+        for r in reached.select("node", "b.*").collect():
+            node = nodes[r["node"]]
+            step = -(-(node.high - node.low) // BINS)
+            node.low += r["bin"] * step
+            node.high = min(node.high, node.low + step)
+            node.below, node.between, node.rows = node.below + r["upto"] - r["size"], r["size"], r["rows"]
+            node.narrow(leaf)
 
 
 def shard_documents(docs: DataFrame, dimensions: dict[str, Column], size: Column, shards: int | None = None,
@@ -91,26 +139,23 @@ def shard_documents(docs: DataFrame, dimensions: dict[str, Column], size: Column
     together unless a split has to pass through their group.
 
     Null metadata count as 0, null sizes too. Repeated rows share a shard. An
-    empty table gives an empty result. Columns of ``docs`` named ``shard`` are
+    empty table gives an empty result. A column of ``docs`` named ``shard`` is
     replaced; all others are returned as they are.
     """
-    docs = docs.drop("shard")
     text = F.shiftrightunsigned(F.xxhash64("text"), 64 - TEXT_BITS)
     row = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ROW_BITS)
     tie = F.shiftleft(text, ROW_BITS).bitwiseOR(row)
     keys = F.array(*[F.shiftleft(p, TEXT_BITS + ROW_BITS).bitwiseOR(tie) for p in _positions(docs, dimensions)])
-    keyed = docs.withColumns({"_keys": keys, "_node": F.lit(0)})
-    rows = saved(keyed.select("_keys", "_node", F.coalesce(size, F.lit(0)).cast("long").alias("_size")), "sharding")
+    rows = saved(docs.select(keys.alias("keys"), F.coalesce(size, F.lit(0)).cast("long").alias("size")), "sharding")
+    total = rows.agg(F.sum("size")).first()[0] or 0
     if shards is None:
-        shards = max(1, -(-(rows.agg(F.sum("_size")).first()[0] or 0) // target_bytes))
-    nodes = docs.sparkSession.range(1).select(F.lit(0).alias("node"), F.lit(shards).alias("leaves"))
-    levels: list[DataFrame] = []
-    for _ in range((shards - 1).bit_length()):
-        splits = _split(rows, nodes, len(dimensions))
-        levels.append(splits)
-        rows = _descend(rows, splits)
-        nodes = splits.select(F.explode(F.array(
-            F.struct("node", F.col("left_leaves").alias("leaves")),
-            F.struct((F.col("node") + F.col("left_leaves")).alias("node"),
-                     (F.col("leaves") - F.col("left_leaves")).alias("leaves")))).alias("x")).select("x.*")
-    return reduce(_descend, levels, keyed).withColumnRenamed("_node", "shard").drop("_keys")
+        shards = max(1, -(-total // target_bytes))
+    levels, nodes = [], [Node(shards)]
+    while max(n.leaves for n in nodes) > 1:
+        placed = rows.withColumn("node", _place(F.col("keys"), levels))
+        _start(placed, nodes, len(dimensions))
+        _search(placed, nodes, total / shards)
+        levels.append(nodes)
+        nodes = [child for n in nodes for child in n.children()]
+    first = list(accumulate((n.leaves for n in nodes), initial=0))
+    return docs.withColumn("shard", F.get(_constant(first, "array<int>"), _place(keys, levels)))
