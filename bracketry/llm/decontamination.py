@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ Q = 12
 #: Characters of documents that are searched at a time, and of the items of one index.
 CHUNK_CHARS, INDEX_CHARS = 1 << 20, 2 << 20
 
+#: Pairs of equal q-grams that are counted at a time.
+PAIRS = 1 << 21
+
+#: Items under so many characters are found only without edits and between words.
+SHORT_CHARS = 40
+
 #: Bits of the table that tells most q-grams of documents apart from those of the items.
 TABLE_BITS = 22
 
@@ -66,9 +74,10 @@ class ItemIndex:
 
     @cached_property
     def budgets(self) -> np.ndarray:
-        """Edits allowed in each item: its share, as far as the lemma then still asks for a q-gram."""
+        """Edits allowed in each item: its share, as far as the lemma then still asks for a q-gram; none in a short one."""
         lengths = np.array([len(t) for t in self.texts], np.int64)
-        return np.minimum((lengths * self.edit_share).astype(np.int64), np.maximum(0, (lengths - Q) // Q))
+        most = np.minimum((lengths * self.edit_share).astype(np.int64), np.maximum(0, (lengths - Q) // Q))
+        return np.where(lengths < SHORT_CHARS, 0, most)
 
     @cached_property
     def needed(self) -> np.ndarray:
@@ -91,40 +100,65 @@ class ItemIndex:
         table[self.grams[0] >> np.uint64(64 - TABLE_BITS)] = True
         return table
 
+    def _bands(self, hashes: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items and bands of diagonals in which the stream shares enough q-grams with the item.
+
+        Pairs of equal q-grams are counted part by part, so a text that repeats
+        one q-gram of an item over and over needs no more memory than another.
+        """
+        known, starts, ends, item, place = self.grams
+        at = np.flatnonzero(self.table[hashes >> np.uint64(64 - TABLE_BITS)])
+        which = np.searchsorted(known, hashes[at])
+        same = known[np.minimum(which, len(known) - 1)] == hashes[at]
+        at, which = at[same], which[same]
+        span = len(hashes) + Q + offset + 2
+        total = np.cumsum(ends[which] - starts[which])
+        cuts = np.searchsorted(total, np.arange(PAIRS, total[-1] if len(total) else 0, PAIRS))
+        found = []
+        for part_at, part in zip(np.split(at, cuts), np.split(which, cuts), strict=True):
+            # One entry per shared q-gram of a document and an item, with its diagonal.
+            counts = ends[part] - starts[part]
+            posting = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts[part], counts)
+            items, diagonal = item[posting], np.repeat(part_at, counts) - place[posting]
+            # k edits shift a match by k diagonals at most, so one of these overlapping bands holds all of it.
+            band = (diagonal + offset) // (self.budgets[items] + 1)
+            found.append(np.unique(np.concatenate([items * span + band, items * span + band + 1]), return_counts=True))
+        keys, of_key = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        tally = np.bincount(of_key, np.concatenate([n for _, n in found]), len(keys))
+        keys = keys[tally >= self.needed[keys // span]]
+        return keys // span, keys % span
+
+    def _edits(self, i: int, region: np.ndarray) -> int | None:
+        """Fewest edits that turn item ``i`` into a part of the region; None if too many."""
+        text = self.texts[i]
+        if len(text) >= SHORT_CHARS:
+            return edits_within(text, region, int(self.budgets[i]))
+        words = "".join(map(chr, text))
+        inner = re.search(rf"(?<!\w){re.escape(words)}(?!\w)", "".join(map(chr, region)))
+        return 0 if inner else None
+
     def search(self, texts: list[np.ndarray]) -> list[list[dict]]:
         """For each document, the items found in it with their fewest edits."""
         found: list[dict[int, int]] = [{} for _ in texts]
         lengths = np.array([len(t) for t in texts], np.int64)
         begin = np.cumsum(lengths) - lengths
         stream = np.concatenate(texts) if texts else np.zeros(0, np.uint32)
-        hashes = rolling_hash(stream.astype(np.uint64), Q, BASES[0])
-        known, starts, ends, item, place = self.grams
-        at = np.flatnonzero(self.table[hashes >> np.uint64(64 - TABLE_BITS)])
-        which = np.searchsorted(known, hashes[at])
-        same = known[np.minimum(which, len(known) - 1)] == hashes[at]
-        at, which = at[same], which[same]
-        # One entry per shared q-gram of a document and an item, with its diagonal.
-        counts = ends[which] - starts[which]
-        posting = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts[which], counts)
-        item, diagonal = item[posting], np.repeat(at, counts) - place[posting]
-        # k edits shift a match by k diagonals at most, so one of these overlapping bands holds all of it.
-        step = self.budgets[item] + 1
-        offset = len(stream) and max(len(t) for t in self.texts)
-        band = (diagonal + offset) // step
-        span = len(stream) + offset + 2
-        keys, tally = np.unique(np.concatenate([item * span + band, item * span + band + 1]), return_counts=True)
-        enough = tally >= self.needed[keys // span]
-        for key in keys[enough]:
-            i, b = int(key // span), int(key % span)
-            k, text = int(self.budgets[i]), self.texts[i]
+        offset = max(len(t) for t in self.texts)
+        verified: dict[tuple[int, bytes], int | None] = {}  # repetitive texts have many equal regions
+        for i, b in zip(*self._bands(rolling_hash(stream.astype(np.uint64), Q, BASES[0]), offset), strict=True):
+            i, b, k, text = int(i), int(b), int(self.budgets[i]), self.texts[i]
             low = (b - 1) * (k + 1) - offset - k
             high = low + 2 * (k + 1) + 2 * k + len(text)
             middle = min(max((low + high) // 2, 0), len(stream) - 1)
             for doc in {int(np.searchsorted(begin, p, "right")) - 1 for p in (max(low, 0), middle, min(high, len(stream)) - 1)}:
-                region = stream[max(low, begin[doc]):min(high, begin[doc] + lengths[doc])]
+                # A character more on either side shows whether a short item stands between words.
+                more = len(text) < SHORT_CHARS
+                region = stream[max(low - more, begin[doc]):min(high + more, begin[doc] + lengths[doc])]
                 if len(region) + k >= len(text) and found[doc].get(i) != 0:
-                    edits = edits_within(text, region, k)
-                    if edits is not None:
+                    key = i, xxhash.xxh3_128_digest(region.tobytes())
+                    if key not in verified:
+                        verified[key] = self._edits(i, region)
+                    if (edits := verified[key]) is not None:
                         found[doc][i] = min(edits, found[doc].get(i, edits))
         return [[{"item_id": self.items[i][0], "edits": e} for i, e in sorted(f.items())] for f in found]
 
@@ -146,7 +180,7 @@ def _searcher(items: list[tuple[int, str]], edit_share: float):
     return search.asNondeterministic()  # else Spark may run it again for a filter on its result
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, min_chars: int = 40) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, min_chars: int = Q) -> DataFrame:
     """Add ``leaks``, the benchmark items found in a document, to every row of ``docs``.
 
     ``leaks`` is an array of (item_id, edits): items of ``benchmark`` (item_id,
@@ -161,13 +195,14 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     benchmark is taken in blocks of bounded size, one after another, so it may
     have any size.
 
-    Null and empty texts have no leaks. Items under ``min_chars`` characters,
-    null ones too, say too little to tell a leak and are ignored. Repeated
+    Null and empty texts have no leaks. Items under 40 characters are found only
+    without edits and between words, so that ordinary text isn't hit. Those under
+    ``min_chars``, null ones too, say too little to tell a leak and are ignored. Repeated
     items are reported by each item_id; equal rows once. Empty tables are fine.
     A column of ``docs`` named ``leaks`` is replaced.
     """
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-             .where(F.length(F.trim(F.regexp_replace("text", r"\\s+", " "))) >= min_chars))
+             .where(F.length(F.trim(F.regexp_replace("text", r"\s+", " "))) >= min_chars))
     items = saved(items, "decontamination")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARS + 1
     leaks: Column = F.array().cast("array<struct<item_id:bigint,edits:int>>")
