@@ -162,8 +162,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     Adds n_lines (before) and n_dropped, replacing columns of those names. A
     null text without dropped lines stays null.
     """
-    hashed = docs.drop("n_lines", "n_dropped").withColumn("text_hash", F.xxhash64("text"))
-    joined = attach(hashed, bitmaps.select("doc_id", "text_hash", "n_dropped", "keep"), ["doc_id", "text_hash"], "left")
+    hashed = docs.drop("n_lines", "n_dropped").withColumn("_text_hash", F.xxhash64("text"))
+    cuts = bitmaps.select("doc_id", F.col("text_hash").alias("_text_hash"), "n_dropped", F.col("keep").alias("_keep"))
+    joined = attach(hashed, cuts, ["doc_id", "_text_hash"], "left")
 
     @F.pandas_udf("string")
     def cut(text, keep):
@@ -175,8 +176,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         return type(text)(out)
 
     n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
-    short = joined.where("keep is not null").withColumns({"n_lines": n_lines, "text": cut("text", "keep")})
-    whole = joined.where("keep is null").withColumn("n_lines", n_lines)
+    short = joined.where("_keep is not null").withColumns({"n_lines": n_lines, "text": cut("text", "_keep")})
+    whole = joined.where("_keep is null").withColumn("n_lines", n_lines)
     columns = [*docs.drop("n_lines", "n_dropped").columns, F.col("n_lines").cast("long").alias("n_lines"),
                F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped")]
     return short.select(columns).union(whole.select(columns))

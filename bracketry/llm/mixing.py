@@ -76,6 +76,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, total_share:
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each as often as ``mix`` (from the same rows and seed) says."""
-    repeats = mix.where("repeats > 0").groupBy("source", "row_hash").agg(F.max("repeats").alias("_repeats"))
-    found = attach(docs.withColumn("row_hash", _row_hash(seed)), repeats, ["source", "row_hash"])
+    repeats = (mix.where("repeats > 0").groupBy("source", F.col("row_hash").alias("_row_hash"))
+               .agg(F.max("repeats").alias("_repeats")))
+    found = attach(docs.withColumn("_row_hash", _row_hash(seed)), repeats, ["source", "_row_hash"])
     return found.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int")))).select(docs.columns)

@@ -153,6 +153,19 @@ def test_shards_are_even(spark, docs, nothing):
     assert shard_documents(nothing, shape, F.length("text"), shards=3).count() == 0
 
 
+def test_sharding_takes_few_jobs_and_keeps_columns(spark, docs):
+    context = spark.sparkContext
+    named = docs.withColumns({c: F.lit(c) for c in ("node", "dimension", "threshold", "left_leaves", "keys", "_node", "shard", "size")})
+    context.setJobGroup("sharding", "")
+    try:
+        got = shard_documents(named, {"length": F.length("text")}, F.length("text"), shards=24)
+        jobs = len(context.statusTracker().getJobIdsForGroup("sharding"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 20 * 5  # a tree of 24 leaves has 5 levels
+    assert got.drop("shard").exceptAll(named.drop("shard")).isEmpty() and got.count() == docs.count()
+
+
 def measured(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = list(zip(found, found[1:], found[2:]))
@@ -253,6 +266,30 @@ def test_benchmark_leaks(spark, docs, nothing):
     assert {tuple(r) for r in found.collect()} == want
     assert with_leaks(docs, benchmark).where(F.size("leaks") > 0).count() == 0
     assert with_leaks(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_short_items_and_repetitive_texts(spark):
+    dashes = "-" * 200  # made up: a line as some items and many documents have it
+    items = {1: "what  is\n 7 + 5?", 2: "name the capital", 3: f"{dashes} {sentence(1, 40)}", 4: f"{dashes} ends here, not before", 5: "short" + " " * 60}
+    texts = {"So: What is 7 + 5? 12.": {1}, "rename the capital": set(), "Name the capital.": {2}, "name the capitals": set(),
+             "-" * 1_000_000: set(), "-" * 300_000 + " ends here, not before": {4}, "a short one": set()}
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, doc_id int")
+    found = with_leaks(docs, spark.createDataFrame(list(items.items()), "item_id int, text string")).collect()
+    assert [{leak["item_id"] for leak in r["leaks"]} for r in found] == list(texts.values())
+
+
+def test_other_columns_stay(spark):
+    names = ["keep", "text_hash", "row_hash", "repeats", "leak", "edits", "component", "places", "word", "line", "_range"]
+    rows = [(i, sentence(i % 7, 60) + "\nmenu", "a", *names) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    mix = mix_sources(docs, F.lit(1), spark.createDataFrame([("a", 1.0)], "source string, weight double"))
+    for got in (line_dedup.apply_bitmaps(docs, line_dedup.line_bitmaps(docs, min_docs=3)), repeat_documents(docs, mix),
+                with_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), "text").limit(3)), quality_ledger(docs)):
+        assert [tuple(r) for r in got.select(names).distinct().collect()] == [tuple(names)]
+
+
+def test_nothing_to_search(nothing, spark):
+    benchmark = spark.createDataFrame([(1, sentence(1, 20))], "item_id long, text string")
     assert with_leaks(nothing, benchmark).count() == 0
 
 
