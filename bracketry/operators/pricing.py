@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from bracketry.functions.money import final_price, tax_amount, to_money
 from bracketry.functions.text import fold_category
 from bracketry.operators.mutations import TOUCHED, _assign, flag_rows, insert_rows
-from bracketry.operators.ranges import assert_no_overlaps, range_join, row_count, small
+from bracketry.operators.ranges import DEFAULT_MAX_BROADCAST_RANGES, assert_no_overlaps, range_join, row_count, small
 from bracketry.schemas import MONEY, TOTAL
 from bracketry.sources.tables import conform
 
@@ -229,29 +229,50 @@ def category_steps(actions: DataFrame, at: Column) -> DataFrame:
     return small(steps, actions)
 
 
-def apply_writes(rows: DataFrame, brackets: DataFrame, writes: Column) -> DataFrame:
+def apply_writes(rows: DataFrame, brackets: DataFrame, writes: Column,
+                 max_constant_brackets: int = DEFAULT_MAX_BROADCAST_RANGES // 100) -> DataFrame:
     """Apply to each row its own ordered array of price writes (``WRITES``).
 
     A write gives the row a price or multiplies the one it has, rounded to cents
     at once, so the order counts.  Each write reprices the row; what remains of
     that is the pricing of the last price that some bracket held.  So the fold
     only carries two prices, and the bracket is looked up once, at the end.
+
+    With more brackets than ``max_constant_brackets`` the fold keeps every price
+    instead, and a range join finds the last one held.  Codes must be unique.
     """
+    writes = F.coalesce(writes, F.array().cast(WRITES))
+
+    def written(price, w):
+        return F.coalesce(w["price"], to_money(price * w["factor"]))
+
+    if row_count(brackets) > max_constant_brackets:
+        return _apply_writes_by_join(rows, brackets, writes, written)
     in_bracket = bracket_test(brackets)
     start = F.struct(F.col("base_price").alias("price"), F.lit(None).cast(MONEY).alias("rated"))
 
-    def written(state, w):
-        return F.coalesce(w["price"], to_money(state["price"] * w["factor"]))
-
     def step(state, w):
-        price = written(state, w)
+        price = written(state["price"], w)
         return F.struct(price.alias("price"), F.when(in_bracket(price), price).otherwise(state["rated"]).alias("rated"))
 
-    end = F.aggregate(F.coalesce(writes, F.array().cast(WRITES)), start, step)
+    end = F.aggregate(writes, start, step)
     return derive_prices(rows.withColumn("_end", end).withColumns({
         "base_price": F.col("_end.price"), "_rated": F.col("_end.rated")}), brackets, price="_rated")
 
 
+def _apply_writes_by_join(rows: DataFrame, brackets: DataFrame, writes: Column,
+                          written: Callable[[Column, Column], Column]) -> DataFrame:
+    """``apply_writes`` for any number of brackets: every price a row had meets them in a range join."""
+    had = F.aggregate(writes, F.array("base_price"), lambda prices, w: F.concat(prices, F.array(written(F.element_at(prices, -1), w))))
+    priced = rows.withColumn("_had", had)
+    later = F.filter(F.transform("_had", lambda p, i: F.struct(i.alias("n"), p.alias("price"))), lambda x: x["n"] > 0)
+    steps = priced.select("product_code", F.explode(later).alias("_step")).select("product_code", "_step.*")
+    rated = (with_fresh_pricing(steps, brackets, "price", "_w_").where("_w_matched")
+             .groupBy("product_code").agg(F.max_by("price", "n").alias("_rated")))
+    moved = priced.withColumn("base_price", F.element_at("_had", -1)).join(rated, "product_code", "left")
+    return derive_prices(moved, brackets, price="_rated")
+
+
 def apply_price_actions(product: DataFrame, brackets: DataFrame, actions: DataFrame) -> DataFrame:
     """Apply bulk price actions one after another in ``action_id`` order.
 

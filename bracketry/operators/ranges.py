@@ -1,12 +1,16 @@
 """Range joins: match a value to the closed intervals ``lo <= value <= hi`` holding it.
 
-Spark has no interval join.  Two plans are used, chosen by a size check on the
-range table:
+Spark has no interval join.  Three plans are used, chosen by a size check on the
+range table and by whether ranges overlap:
 
 * few ranges (the usual case: a bracket table is a small, fixed dimension):
   broadcast the ranges and test ``between`` in a nested loop next to each
   streamed row -- no shuffle of the large side;
-* many ranges: an exact, uncapped equi-join on a dyadic decomposition.  Values
+* many ranges, none overlapping: a sweep.  The one range that can hold a value is
+  the last to start at or below it.  Distinct values and range starts are swept
+  together in slices, the open range is carried from slice to slice, and each row
+  then moves once, to meet the range of its value;
+* many ranges, some overlapping: an exact, uncapped equi-join on a dyadic decomposition.  Values
   are put on an integer grid (``floor(value * unit)``).  Every range splits into
   at most two aligned power-of-two blocks per level; every value lies in
   exactly one block per level.  Joining on ``(level, block)`` finds each
@@ -23,6 +27,9 @@ import weakref
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bracketry.operators.scan import last_before, order_ranges, range_of
+from bracketry.runtime import materialize
+
 # Ranges up to this many rows are broadcast; above it the binned plan is used.
 DEFAULT_MAX_BROADCAST_RANGES = 100_000
 
@@ -66,7 +73,7 @@ def range_join(df: DataFrame, ranges: DataFrame, value: Column, lo: str, hi: str
     """Join each row of ``df`` to the rows of ``ranges`` whose closed range holds ``value``.
 
     ``how`` is ``inner`` or ``left``.  Column names of the two sides must not
-    collide.  ``unit`` is the grid of the binned plan (100 for cents); it only
+    collide.  ``unit`` is the grid of the plans for many ranges (100 for cents); it only
     affects speed, never the result.  ``ranges_rows`` passes a known row count
     of ``ranges`` so that the size check needs no job.
     """
@@ -76,7 +83,32 @@ def range_join(df: DataFrame, ranges: DataFrame, value: Column, lo: str, hi: str
     if n <= max_broadcast_ranges:
         cond = value.between(F.col(lo), F.col(hi))
         return df.join(F.broadcast(ranges), cond, how)
-    return _binned_range_join(df, ranges, value, lo, hi, how, unit)
+    valid = ranges.where(F.col(lo) <= F.col(hi))
+    found = _sweep(df, valid, value, lo, hi, unit)
+    if found is None:
+        return _binned_range_join(df, ranges, value, lo, hi, how, unit)
+    # The digest makes Spark deal out both sides anew, so that it can split the rows of a very common value.
+    digest = F.xxhash64("_rj_v").alias("_rj_digest")
+    rows = df.withColumn("_rj_v", value.cast(found.schema["_rj_v"].dataType))
+    return (rows.select("*", digest).join(found.select("*", digest), ["_rj_v", "_rj_digest"], how)
+            .select(*df.columns, *ranges.columns))
+
+
+def _sweep(df: DataFrame, ranges: DataFrame, value: Column, lo: str, hi: str, unit: int) -> DataFrame | None:
+    """Each distinct value (``_rj_v``) that a range holds, with that range; None if two ranges overlap."""
+    values = df.select(value.alias("_rj_v")).where("_rj_v is not null").distinct()
+    starts = ranges.select(F.col(lo).alias("_rj_v"), F.struct(*ranges.columns).alias("_rj_range"))
+    points = materialize(values.unionByName(starts, allowMissingColumns=True).withColumns({
+        "_rj_all": F.lit(0), "_rj_grid": _grid(F.col("_rj_v"), unit),
+        # a range that starts at a value comes before it
+        "_rj_at": F.struct("_rj_v", F.col("_rj_range").isNull().alias("is_value"))}))
+    points = points.withColumn("_rj_slice", range_of(F.col("_rj_grid"), order_ranges(points, "_rj_grid")))
+    swept = materialize(last_before(points, "_rj_all", "_rj_slice", "_rj_at", {"_rj_open": F.col("_rj_range")})
+                        .where(F.col("_rj_v") <= F.col(f"_rj_open.{hi}")))
+    # Ranges in order of their starts overlap somewhere only if two neighbours do.
+    if not swept.where("_rj_range is not null").isEmpty():
+        return None
+    return swept.select("_rj_v", "_rj_open.*")
 
 
 def _binned_range_join(df, ranges, value, lo, hi, how, unit):

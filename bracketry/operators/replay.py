@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bracketry.functions.time import utc_day
+from bracketry.operators.lookback import lowest_since
 from bracketry.operators.pricing import derive_prices, with_fresh_pricing
 from bracketry.operators.scan import hot_key_blocks, last_before
 from bracketry.runtime import materialize_partitioned
@@ -275,6 +276,18 @@ def change_effects(states: DataFrame) -> DataFrame:
         refresh.alias("same_price_refresh"))
 
 
+def lowest_before_cuts(states: DataFrame, days: int = 30) -> DataFrame:
+    """Per applied update that lowered the final price: the lowest final price ended by it, or by an
+    earlier record made less than ``days`` before it."""
+    made = F.unix_micros("changed_at")
+    old, new = F.col("before_final_price"), F.col("after_final_price")
+    since = F.when((F.col("op") == "U") & (new < old), made - F.lit(days * 86_400_000_000))
+    found = lowest_since(applied_changes(states), KEY, "_block", "seq", value=old, time=made, since=since,
+                         name="lowest_prior_price")
+    return found.where((F.col("op") == "U") & (new < old)).select(
+        "seq", KEY, "changed_at", old.alias("old_final_price"), new.alias("new_final_price"), "lowest_prior_price")
+
+
 def bracket_crossings(states: DataFrame) -> DataFrame:
     """Daily counts of applied updates that moved the stored bracket, by old and new bracket."""
     moved = applied_changes(states).where(

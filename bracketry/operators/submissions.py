@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from bracketry.functions.money import to_money
 from bracketry.functions.text import fold_category
-from bracketry.operators.pricing import (WRITES, apply_writes, bracket_test, category_steps, list_code_prices,
-                                         order_of, price_new_rows)
+from bracketry.operators.pricing import (WRITES, apply_writes, category_steps, list_code_prices, order_of,
+                                         price_new_rows, with_fresh_pricing)
 
 KEY = "product_code"
 FEED, LIST, ACTION = 0, 1, 2  # which goes first at the same time
@@ -43,10 +43,10 @@ def list_writes(lines: DataFrame, actions: DataFrame, brackets: DataFrame) -> Da
              .select("list_id", order_of("_sent", LIST, "list_id").alias("at"))
              .withColumn("_period", F.size(F.filter(times, lambda t: t < F.col("at.time")))))
     write = F.struct("at", "price", F.lit(None).cast("decimal(6,4)").alias("factor"))
-    held = bracket_test(brackets)(F.col("price"))
-    return (list_code_prices(lines).where("not conflict").join(lists, "list_id")
+    prices = with_fresh_pricing(list_code_prices(lines).where("not conflict"), brackets, "price", "_b_")
+    return (prices.join(lists, "list_id")
             .groupBy(KEY, "_period").agg(F.max_by(write, "at").alias("_last"),
-                                         F.max_by(write, F.when(held, F.col("at"))).alias("_held"))
+                                         F.max_by(write, F.when(F.col("_b_matched"), F.col("at"))).alias("_held"))
             .groupBy(KEY).agg(F.flatten(F.collect_list(F.array_distinct(F.array_compact(F.array("_last", "_held")))))
                               .cast(WRITES).alias("_sets")))
 

@@ -57,6 +57,13 @@ def change_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.change_effects(R.replay_states(product, log, brackets))
 
 
+def lowest_price_before_cut(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """For every price cut, the lowest final price the product had in the thirty
+    days before, which a shop shows beside the reduced price."""
+    product, log, brackets = _inputs(spark, tables_dir)
+    return R.lowest_before_cuts(R.replay_states(product, log, brackets), days)
+
+
 def bracket_crossing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of applied updates that moved the stored bracket."""
     product, log, brackets = _inputs(spark, tables_dir)

@@ -35,6 +35,19 @@ def test_binned_equals_broadcast(spark, ranges, values):
         assert Counter(map(tuple, small.select(*key).collect())) == Counter(map(tuple, binned.select(*key).collect()))
 
 
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=st.lists(cents, unique=True, max_size=14), values=values_st)
+def test_sweep_equals_broadcast(spark, edges, values):
+    """Ranges that touch but never overlap, some of one value, with a value that holds most rows."""
+    edges = [D(e).scaleb(-2) for e in sorted(edges)]
+    ranges = [(lo, hi - D("0.01")) for lo, hi in zip(edges, edges[1:])][::2] + [(e, e) for e in edges[1::2]] + [(None, D(1)), (D(9), D(8))]
+    ranges = [r for i, r in enumerate(ranges) if all(None in (*r, *o) or r[1] < o[0] or o[1] < r[0] for o in ranges[:i])]
+    r, v = _frames(spark, ranges, values + values[:1] * 50)
+    for how in ("inner", "left"):
+        small, swept = (range_join(v, r, F.col("v"), "lo", "hi", how, max_broadcast_ranges=n).select("vid", "v", "rid").collect() for n in (99, -1))
+        assert Counter(map(tuple, small)) == Counter(map(tuple, swept))
+
+
 def test_binned_plan_has_no_cartesian_product(spark):
     r, v = _frames(spark, [(D("0.00"), D("99.99"))], [D("1.00")])
     plan = range_join(v, r, F.col("v"), "lo", "hi", "inner", max_broadcast_ranges=-1)._jdf.queryExecution().executedPlan().toString()
