@@ -250,6 +250,27 @@ def compact_log(base: DataFrame, log: DataFrame, brackets: DataFrame) -> DataFra
     return log.join(kept, "seq", "left_semi").dropDuplicates(["seq"]).select(*log.columns)
 
 
+def lasting_records(log: DataFrame, brackets: DataFrame) -> DataFrame:
+    """The records of ``log`` that can still decide a final row, whatever records arrive later; each once.
+
+    Whatever comes, a code's final row begins after its last delete, and of its
+    updates only the last to set the name, to set the price and to reprice it
+    count.  So these are kept, and the inserts after the last delete: a delete
+    that arrives late decides which of them creates the row.  Replaying them
+    gives the same table as the whole log, also together with any new records.
+    """
+    op, seq = F.col("op"), F.col("seq")
+    update = op == "U"
+    priced = with_fresh_pricing(log, brackets, "base_price", "_r_", only=update & F.col("sets_price") & (F.col("origin") == "user"))
+    last = priced.groupBy(KEY).agg(
+        F.max(F.when(op == "D", seq)).alias("_ended"),
+        F.array(*[F.max(F.when(when, seq)) for when in
+                  (update & F.col("sets_name"), update & F.col("sets_price"), F.col("_r_matched"))]).alias("_last"))
+    after = F.coalesce(seq > F.col("_ended"), F.lit(True))
+    kept = (seq == F.col("_ended")) | (after & ((op == "I") | F.exists("_last", lambda s: s == seq)))
+    return _beside(log, last).where(kept).dropDuplicates([KEY, "seq"]).select(*log.columns)
+
+
 def applied_changes(states: DataFrame) -> DataFrame:
     """Applied log records (seeds excluded)."""
     return states.where(F.col("applied") & (F.col("op") != "S"))

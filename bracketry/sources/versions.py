@@ -29,20 +29,10 @@ def _fs(spark: SparkSession, path: str):
 def list_versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[tuple[int, str]]:
     """(number, path) of the versions of a table, oldest first."""
     fs, jvm = _fs(spark, table_dir)
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if not (status.isDirectory() and m):
-            continue
-        path = f"{table_dir.rstrip('/')}/{name}"
-        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
-            continue
-        found.append((int(m.group(1)), path))
-    return sorted(found)
+    pattern = "v*/_SUCCESS" if complete_only else "v*"
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{pattern}")) or []
+    names = [(status.getPath().getParent() if complete_only else status.getPath()).getName() for status in found]
+    return sorted((int(m.group(1)), f"{table_dir.rstrip('/')}/{m.group(0)}") for m in map(_VERSION.match, names) if m)
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -79,11 +69,11 @@ def version_folders(spark: SparkSession, table_dir: str, up_to: int, folder_by:
 
 
 def complete_version(spark: SparkSession, table_dir: str, number: int) -> str | None:
-    """Path of a complete version with this number, if one was published."""
-    for n, path in list_versions(spark, table_dir):
-        if n == number:
-            return path
-    return None
+    """Path of a complete version with this number, if one was published; other versions are not looked at."""
+    fs, jvm = _fs(spark, table_dir)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/v{number:08d}-*/_SUCCESS")) or []
+    names = sorted(status.getPath().getParent().getName() for status in found)
+    return f"{table_dir.rstrip('/')}/{names[0]}" if names else None
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

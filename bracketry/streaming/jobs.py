@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from bracketry.functions.time import whole_seconds_between
 from bracketry.operators import checks
 from bracketry.operators.pricing import apply_price_lists, conflicting_lines
-from bracketry.operators.replay import replay_changes
+from bracketry.operators.replay import lasting_records, replay_changes
 from bracketry.runtime import materialize
 from bracketry.schemas import CHANGE_LOG, PRICE_LIST, PRODUCT, PRODUCT_FEED
 from bracketry.sources import versions
@@ -136,17 +136,16 @@ class _TableStream:
         self.base_dir = f"{out_dir}/base"
         self.table_dir = f"{out_dir}/product"
         self.brackets = brackets
-        if versions.latest_version(self.spark, self.base_dir) is None:
-            versions.write_version(base.select(*PRODUCT.fieldNames()), self.base_dir, 0)
-        if versions.latest_version(self.spark, self.table_dir) is None:
-            versions.write_version(base.select(*PRODUCT.fieldNames()), self.table_dir, 0)
+        for folder in (self.base_dir, self.table_dir):
+            if versions.complete_version(self.spark, folder, 0) is None:
+                versions.write_version(base.select(*PRODUCT.fieldNames()), folder, 0)
 
     def base(self) -> DataFrame:
-        return versions.read_latest(self.spark, self.base_dir, PRODUCT)
+        return versions.read_version(self.spark, versions.complete_version(self.spark, self.base_dir, 0), PRODUCT)
 
     def current(self, batch_id: int) -> DataFrame:
-        found = [p for n, p in versions.list_versions(self.spark, self.table_dir) if n <= batch_id]
-        return versions.read_version(self.spark, found[-1], PRODUCT)
+        """The table before a batch: batch n leaves version n + 1."""
+        return versions.read_version(self.spark, versions.complete_version(self.spark, self.table_dir, batch_id), PRODUCT)
 
     def publish(self, table: DataFrame, batch_id: int) -> None:
         versions.write_version(table.select(*PRODUCT.fieldNames()), self.table_dir, batch_id + 1)
@@ -166,52 +165,34 @@ class RepriceChanges(_TableStream):
     """Keep the priced product table equal to the replay of every change
     record received so far, whatever order and batching they arrive in.
 
-    A side table keeps, per code, the highest seq seen.  Codes whose records in
-    a batch all come after that continue from their current row with only the
-    batch's records; codes receiving a late or repeated record are replayed
-    again from the base table with all their stored records, which are read
-    without those of most other codes.
+    Beside the table lie the records that can still decide a product's row (see
+    ``replay.lasting_records``): a few per product, however long its history.
+    Products touched by a batch are replayed from the base table, those records
+    and the new ones, so a late record costs no more than one in order.
     """
 
-    SEEN = T.StructType([T.StructField("product_code", T.StringType()), T.StructField("max_seq", T.LongType())])
-
     def __init__(self, base, brackets, out_dir):
         super().__init__(base, brackets, out_dir)
-        self.log = KeyedTable(f"{out_dir}/log", CHANGE_LOG, "product_code")
-        self.seen_dir = f"{out_dir}/seen"
-        if versions.latest_version(self.spark, self.seen_dir) is None:
-            versions.write_version(self.spark.createDataFrame([], self.SEEN), self.seen_dir, 0)
+        self.lasting_dir = f"{out_dir}/lasting"
+        if versions.complete_version(self.spark, self.lasting_dir, 0) is None:
+            versions.write_version(self.spark.createDataFrame([], CHANGE_LOG), self.lasting_dir, 0)
 
-    def _seen(self, batch_id: int) -> DataFrame:
-        found = [p for n, p in versions.list_versions(self.spark, self.seen_dir) if n <= batch_id]
-        return versions.read_version(self.spark, found[-1], self.SEEN)
+    def lasting(self, batch_id: int) -> DataFrame:
+        """The records kept before a batch."""
+        return versions.read_version(self.spark, versions.complete_version(self.spark, self.lasting_dir, batch_id), CHANGE_LOG)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.done(batch_id):
             return
-        self.log.write(batch, batch_id)
-        stats = batch.groupBy("product_code").agg(F.min("seq").alias("_bmin"), F.max("seq").alias("_bmax"))
-        seen = self._seen(batch_id)
-        marked = materialize(stats.join(seen, "product_code", "left").withColumn(
-            "_in_order", F.col("max_seq").isNull() | (F.col("_bmin") > F.col("max_seq"))))
-        in_order = marked.where("_in_order").select("product_code")
-        late = marked.where(~F.col("_in_order")).select("product_code")
-        current = self.current(batch_id)
-        parts = []
-        if not in_order.isEmpty():
-            parts.append(replay_changes(current.join(in_order, "product_code", "left_semi"),
-                                        batch.join(in_order, "product_code", "left_semi"), self.brackets))
-        if not late.isEmpty():
-            history = self.log.read_keys(late, batch_id)
-            parts.append(replay_changes(self.base().join(late, "product_code", "left_semi"), history,
-                                        self.brackets))
-        new_seen = (seen.join(marked.select("product_code", "_bmax"), "product_code", "full")
-                    .select("product_code", F.greatest("max_seq", "_bmax").alias("max_seq")))
-        versions.write_version(new_seen, self.seen_dir, batch_id + 1)
-        recomputed = self.spark.createDataFrame([], PRODUCT)
-        for part in parts:
-            recomputed = recomputed.unionByName(part)
-        self.swap_in(batch_id, marked.select("product_code"), recomputed)
+        touched = materialize(batch.select("product_code").distinct())
+        kept = self.lasting(batch_id)
+        known = kept.join(touched, "product_code", "left_semi").unionByName(batch.select(*kept.columns))
+        records = materialize(lasting_records(known, self.brackets))
+        if versions.complete_version(self.spark, self.lasting_dir, batch_id + 1) is None:
+            others = kept.join(touched, "product_code", "left_anti")
+            versions.write_version(others.unionByName(records), self.lasting_dir, batch_id + 1)
+        base = self.base().join(touched, "product_code", "left_semi")
+        self.swap_in(batch_id, touched, replay_changes(base, records, self.brackets))
 
 
 class ApplyPriceLists(_TableStream):

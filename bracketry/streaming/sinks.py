@@ -42,7 +42,7 @@ class BatchTable:
         paths = [p for _, p in versions.list_versions(spark, self.path)]
         if not paths:
             return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(*paths)
+        return spark.read.schema(full).option("recursiveFileLookup", "true").parquet(*paths)
 
     def read_rows(self, spark: SparkSession) -> DataFrame:
         return self.read_all(spark).drop(BATCH_COL)
@@ -92,15 +92,42 @@ class OnceTable(BatchTable):
     """A batch table that takes each record once, in whatever order copies arrive.
 
     Copies of a record share ``key`` and the time in ``landed``.  A batch is
-    therefore compared only with the stored records of the days it contains:
-    filters on ``landed`` reach the Parquet scan, and nothing has to be kept in
-    stream state or given up as too late.
+    therefore compared only with the stored records of the days it contains.
+    Records lie in folders by the week they landed in, so the files of other
+    weeks are not opened however many batches there were, and nothing has to be
+    kept in stream state or given up as too late.
     """
 
+    WEEK = "_week"
+
     def __init__(self, path: str, schema: T.StructType, key: str, landed: str):
         super().__init__(path, schema)
         self.key = key
         self.landed = landed
+        self.day = F.floor(F.unix_micros(landed) / DAY_MICROS)
+        self.week = F.coalesce(F.floor(self.day / 7), F.lit(-1)).cast("int")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if not self.done(df.sparkSession, batch_id):
+            rows = df.select(*self.schema.fieldNames(), F.lit(batch_id).cast("bigint").alias(BATCH_COL), self.week.alias(self.WEEK))
+            versions.write_version(rows.hint("rebalance", F.col(self.WEEK)), self.path, batch_id, self.WEEK)
+
+    def stored(self, batch: DataFrame, before: int) -> DataFrame:
+        """The records of the days in ``batch`` that batches numbered under ``before`` stored."""
+        spark = batch.sparkSession
+        found = batch.select(self.day.alias("day"), self.week.alias("week")).distinct().collect()
+        folders = versions.version_folders(spark, self.path, before - 1, self.WEEK, sorted({r["week"] for r in found}))
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        landed, held = F.col(self.landed), F.lit(False)
+        for day in (r["day"] for r in found):
+            if day is None:
+                held = held | landed.isNull()
+            else:
+                start = int(day) * DAY_MICROS
+                held = held | ((landed >= F.timestamp_micros(F.lit(start)))
+                               & (landed < F.timestamp_micros(F.lit(start + DAY_MICROS))))
+        return spark.read.schema(self.schema).parquet(*folders).where(held)
 
     def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's records that no earlier batch held; return them.
@@ -109,16 +136,7 @@ class OnceTable(BatchTable):
         """
         spark = batch.sparkSession
         if not self.done(spark, batch_id):
-            landed = F.col(self.landed)
-            days = batch.select(F.floor(F.unix_micros(landed) / DAY_MICROS).alias("day")).distinct().collect()
-            held = F.lit(False)
-            for row in days:
-                if row["day"] is None:
-                    held = held | landed.isNull()
-                else:
-                    start = int(row["day"]) * DAY_MICROS
-                    held = held | ((landed >= F.timestamp_micros(F.lit(start)))
-                                   & (landed < F.timestamp_micros(F.lit(start + DAY_MICROS))))
-            earlier = self.read_all(spark).where(held & (F.col(BATCH_COL) < batch_id)).select(self.key)
+            earlier = self.stored(batch, batch_id).select(self.key)
             self.write(batch.dropDuplicates([self.key]).join(earlier, self.key, "left_anti"), batch_id)
-        return spark.read.schema(self.schema).parquet(versions.complete_version(spark, self.path, batch_id))
+        return (spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+                .parquet(versions.complete_version(spark, self.path, batch_id)))

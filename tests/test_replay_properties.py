@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from bracketry.operators.replay import compact_log, replay_changes, replay_states
+from bracketry.operators.replay import compact_log, lasting_records, replay_changes, replay_states
 from bracketry.schemas import CHANGE_LOG, PRODUCT, TAX_BRACKET
 from compare import last_states
 import model
@@ -45,3 +45,20 @@ def test_random_logs_match_model(spark, seed, blocks):
     scanned = last_states(replay_states(p, lg, b, hot_share=0.1, hot_min_rows=1, blocks=blocks))
     for table in (scanned, replay_changes(p, lg, b), replay_changes(p, compact_log(p, lg, b), b)):
         assert {r["product_code"]: r.asDict() for r in table.collect()} == expected
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_lasting_records_stand_for_all_that_came_before(spark, seed):
+    """Records arrive in parts, in any order; each part meets only what lasts of the others."""
+    base, log = random_case(seed, codes=60, records=900)
+    random.Random(seed).shuffle(log)
+    b, p = spark.createDataFrame(BRACKETS, TAX_BRACKET), spark.createDataFrame(base, PRODUCT)
+    kept = []
+    for start in range(0, len(log), 300):
+        kept = [tuple(r) for r in lasting_records(spark.createDataFrame(kept + log[start:start + 300], CHANGE_LOG), b).collect()]
+        expected = model.replay([dict(zip(PRODUCT.fieldNames(), r)) for r in base],
+                                [dict(zip(CHANGE_LOG.fieldNames(), r)) for r in log[:start + 300]],
+                                [dict(zip(TAX_BRACKET.fieldNames(), r)) for r in BRACKETS])
+        got = replay_changes(p, spark.createDataFrame(kept, CHANGE_LOG), b).collect()
+        assert {r["product_code"]: r.asDict() for r in got} == expected
+    assert len(kept) < len(log) / 2

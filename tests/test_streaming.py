@@ -1,10 +1,12 @@
 """Streaming jobs: results equal batch or brute-force answers after the input
 arrives in several batches with a restart in between."""
 
+import datetime as dt
 import os
 import tempfile
 import time
 from collections import Counter
+from decimal import Decimal as D
 
 import pandas as pd
 import pyarrow as pa
@@ -15,8 +17,9 @@ from pyspark.sql import types as T
 
 from bracketry.plans import price_lists, snapshots
 from bracketry.plans import streams as S
-from bracketry.streaming import sessions
-from bracketry.streaming.sinks import KeyedTable
+from bracketry.schemas import CHANGE_LOG, PRODUCT, TAX_BRACKET
+from bracketry.streaming import jobs, sessions
+from bracketry.streaming.sinks import KeyedTable, OnceTable
 from conftest import data_dir
 import model
 
@@ -221,3 +224,37 @@ def test_stored_rows_of_a_key_are_read_without_the_rest(spark, tmp_path):
     assert len(got.inputFiles()) * 5 < len(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).inputFiles())
     assert store.read_keys(late, up_to=0).count() == 0
     assert store.read_keys(late.limit(0), up_to=2).count() == 0
+
+
+def test_a_late_record_meets_little_of_a_long_history(spark, tmp_path):
+    """An invented product with 3,000 price changes in twelve batches, then one record from before them all."""
+    code, at = "HOT", dt.datetime(2026, 1, 1)
+    schema = PRODUCT.fieldNames()
+    base = spark.createDataFrame([(code, "n", "c", D("1.00"), None, None, None)], PRODUCT)
+    brackets = spark.createDataFrame([(1, "all", D("0.00"), D("99.99"), D("0.1000"))], TAX_BRACKET)
+    log = [(s, code, "U", "user", s % 9 == 0, True, f"n{s}" if s % 9 == 0 else None, None, D(s % 5000).scaleb(-2), at, at)
+           for s in range(10, 3010)]
+    stream = jobs.RepriceChanges(base, brackets, str(tmp_path))
+    for batch in range(12):
+        stream(spark.createDataFrame(log[batch * 250:batch * 250 + 250], CHANGE_LOG), batch)
+    assert stream.lasting(12).count() <= 3
+    late = (5, code, "D", "user", False, False, None, None, None, at, at)
+    stream(spark.createDataFrame([late], CHANGE_LOG), 12)
+    assert stream.latest().count() == 0
+    born = (6, code, "I", "user", True, True, "new", "c2", D("2.00"), at, at)
+    stream(spark.createDataFrame([born], CHANGE_LOG), 13)
+    rows = [dict(zip(CHANGE_LOG.fieldNames(), r)) for r in [*log, late, born]]
+    want = model.replay([dict(zip(schema, r)) for r in base.collect()], rows, [r.asDict() for r in brackets.collect()])
+    assert {r["product_code"]: r.asDict() for r in stream.latest().collect()} == want
+
+
+def test_files_opened_for_a_batch_do_not_grow_with_the_batches(spark, tmp_path):
+    kind = T.StructType().add("id", "long").add("landed", "timestamp")
+    store, opened = OnceTable(str(tmp_path), kind, "id", "landed"), []
+    for week in range(8):
+        at = dt.datetime(2026, 1, 1) + dt.timedelta(days=7 * week)
+        for part in range(2):
+            batch = spark.createDataFrame([(100 * week + i, at + dt.timedelta(hours=i)) for i in range(5 * part, 5 * part + 9)], kind)
+            opened.append(len(store.stored(batch, 2 * week + part).inputFiles()))
+            assert store.take(batch, 2 * week + part).count() == (5 if part else 9)
+    assert max(opened) <= 2 and opened[-1] == opened[1]
