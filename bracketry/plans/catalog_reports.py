@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from bracketry.functions.money import final_price, scale_price, tax_amount
 from bracketry.functions.text import category_equals, fold_category
 from bracketry.operators import checks, review
+from bracketry.operators.price_rise import rise_to_reach
 from bracketry.operators.pricing import check_brackets, sum_money, with_fresh_pricing
 from bracketry.operators.ranges import range_join
 from bracketry.operators.selection import lookup_by_key, order_by_key, project_pricing
@@ -231,3 +232,10 @@ def backfill_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows_changed"),
                  sum_money("final_price").alias("final_before"),
                  sum_money("expected_final").alias("final_after")))
+
+
+def rise_to_reach_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest price rise in each category that lifts its total of final
+    prices by five percent, with every product repriced."""
+    t = Tables(spark, tables_dir)
+    return rise_to_reach(t.product, check_brackets(t.tax_bracket))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators import checks, review
+from bracketry.operators import checks, restore, review
 from bracketry.operators.keys import assert_unique_keys
 from bracketry.operators.pricing import check_brackets
 from bracketry.plans.common import Tables, publish_table, run_dir
+from bracketry.runtime import materialize
 from bracketry.schemas import PRODUCT_FEED
 from pyspark.sql import types as T
 
@@ -88,6 +89,18 @@ def revert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(review.revert_changes(before, after, brackets), run_dir(spark, "revert_changes"))
 
 
+def restore_prior_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest writes through the repricing rule that bring every changed product
+    back to exactly its earlier row; the restored table is published."""
+    t = Tables(spark, tables_dir)
+    before, after = t.product_prior, t.product
+    assert_unique_keys(before, "product_code", "product_prior")
+    assert_unique_keys(after, "product_code", "product")
+    writes = materialize(restore.restoring_writes(before, after, check_brackets(t.tax_bracket)))
+    publish_table(restore.restored_table(after, writes), run_dir(spark, "restore_prior_exactly"))
+    return writes.select("product_code", "writes", "insert_price", "update_price")
+
+
 def ingest_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the feed: accepted submissions out, rejected ones to a quarantine with a reason."""
     feed = Tables(spark, tables_dir).product_feed
