@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bracketry.operators import checks, restore, review
 from bracketry.operators.keys import assert_unique_keys
 from bracketry.operators.pricing import check_brackets
+from bracketry.operators.similar_names import resubmitted
 from bracketry.plans.common import Tables, publish_table, run_dir
 from bracketry.runtime import materialize
 from bracketry.schemas import PRODUCT_FEED
@@ -58,6 +59,13 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.when(sets_price, F.col("base_price")).alias("base_price"))
 
 
+def resubmitted_under_new_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New-product submissions whose name closely resembles a product the catalogue
+    already holds under another code, to stop products being entered twice."""
+    t = Tables(spark, tables_dir)
+    return resubmitted(t.product_feed, t.product)
+
+
 def snapshot_to_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change records turning the earlier catalogue into the current one."""
     t = Tables(spark, tables_dir)
