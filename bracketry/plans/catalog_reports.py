@@ -14,6 +14,7 @@ from bracketry.operators import checks, review
 from bracketry.operators.price_rise import rise_to_reach
 from bracketry.operators.pricing import check_brackets, sum_money, with_fresh_pricing
 from bracketry.operators.ranges import range_join
+from bracketry.operators.rates import explained_rates
 from bracketry.operators.selection import lookup_by_key, order_by_key, project_pricing
 from bracketry.plans.common import Tables
 from bracketry.schemas import RATE
@@ -239,3 +240,11 @@ def rise_to_reach_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices by five percent, with every product repriced."""
     t = Tables(spark, tables_dir)
     return rise_to_reach(t.product, check_brackets(t.tax_bracket))
+
+
+def recover_tax_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bracket's tax rate recovered from the prices and tax amounts stored in
+    the catalogue, beside the listed one."""
+    t = Tables(spark, tables_dir)
+    return explained_rates(t.product).join(
+        t.tax_bracket.select("tax_bracket_id", F.col("tax_rate").alias("listed_rate")), "tax_bracket_id", "left")

@@ -12,6 +12,7 @@ from bracketry.functions.time import utc_day
 from bracketry.operators import replay as R
 from bracketry.operators.keys import assert_unique_keys
 from bracketry.operators.pricing import check_brackets
+from bracketry.operators.restatement import month_ends
 from bracketry.plans.common import Tables, publish_table, run_dir
 from bracketry.schemas import CHANGE_LOG, PRODUCT
 from bracketry.sources import versions
@@ -64,6 +65,12 @@ def lowest_price_before_cut(spark: SparkSession, tables_dir: str, days: int = 30
     return R.lowest_before_cuts(R.replay_states(product, log, brackets), days)
 
 
+def month_end_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every month end, the catalogue's final-price total as known then and as
+    known now, after change records that landed late."""
+    return month_ends(*_inputs(spark, tables_dir))
+
+
 def bracket_crossing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of applied updates that moved the stored bracket."""
     product, log, brackets = _inputs(spark, tables_dir)
