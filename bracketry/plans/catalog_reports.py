@@ -16,6 +16,7 @@ from bracketry.operators.pricing import check_brackets, sum_money, with_fresh_pr
 from bracketry.operators.ranges import range_join
 from bracketry.operators.rates import explained_rates
 from bracketry.operators.selection import lookup_by_key, order_by_key, project_pricing
+from bracketry.operators.suggest import suggest_brackets
 from bracketry.plans.common import Tables
 from bracketry.schemas import RATE
 
@@ -248,3 +249,9 @@ def recover_tax_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return explained_rates(t.product).join(
         t.tax_bracket.select("tax_bracket_id", F.col("tax_rate").alias("listed_rate")), "tax_bracket_id", "left")
+
+
+def suggest_price_brackets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six price brackets that fit the catalogue's actual prices best, as a starting
+    point for redrawing the tax brackets."""
+    return suggest_brackets(Tables(spark, tables_dir).product)
