@@ -18,6 +18,7 @@ from bracketry.operators.pricing import check_brackets
 from bracketry.plans.common import Tables, run_dir
 from bracketry.schemas import CHANGE_LOG, PRODUCT_FEED
 from bracketry.streaming import jobs, sessions
+from bracketry.streaming.early_updates import EarlyUpdates
 from bracketry.streaming.sinks import BatchTable
 from bracketry.streaming.sources import table_stream
 
@@ -123,6 +124,17 @@ def stream_edit_sessions(spark: SparkSession, tables_dir: str, source_dir: str |
     return handler.current(spark)
 
 
+def stream_updates_before_insert(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
+                                 out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Updates that had no effect because their product was created later, each
+    with the insert that followed within seven days, kept as records stream in."""
+    out = out_dir or run_dir(spark, "stream_updates_before_insert")
+    handler = EarlyUpdates(Tables(spark, tables_dir).product, out)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger), handler,
+                f"{out}/checkpoint/early_updates")
+    return handler.current(spark)
+
+
 def stream_ingest_product_feed(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                                out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate submissions as they stream in: accepted rows out, the rest quarantined."""
