@@ -38,8 +38,6 @@ def _await(writer, checkpoint: str, path: str | None = None) -> None:
 ALERTS = T.StructType([CHANGE_LOG["seq"], CHANGE_LOG["product_code"], CHANGE_LOG["op"],
                        CHANGE_LOG["changed_at"], CHANGE_LOG["received_at"],
                        T.StructField("lateness_seconds", T.LongType(), True)])
-HOURLY_OPS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-                           CHANGE_LOG["op"], T.StructField("records", T.LongType())])
 HOURLY_CODES = T.StructType([T.StructField("window_start", T.TimestampType()), CHANGE_LOG["product_code"],
                              T.StructField("records", T.LongType())])
 
@@ -76,21 +74,14 @@ def stream_change_counts_windowed(spark: SparkSession, tables_dir: str, source_d
                                   out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts by op of records at most an hour late, kept as records stream in.
 
-    Two queries read the stream.  One appends each window to ``finished_windows``
-    once the watermark closes it; it is for readers who need a window once, and
-    leaves out files that land later than that.  The other stores the counts of
-    each batch's new records.  Their sums are the result returned, which holds
-    every record whatever the order of the files.
+    Each finished hour also goes to the table ``finished_windows`` as soon as no
+    more of its records can land; the result returned holds the open hours too.
     """
     out = out_dir or run_dir(spark, "stream_change_counts_windowed")
-    stream = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
-    finished = jobs.finished_hourly_change_counts(stream)
-    _await(finished.writeStream.format("parquet").outputMode("append"), f"{out}/checkpoint/finished",
-           f"{out}/finished_windows")
-    counts = BatchTable(f"{out}/counts", HOURLY_OPS)
-    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger),
-                jobs.OnceEach(out, counts, jobs.hourly_change_counts), f"{out}/checkpoint/counts")
-    return counts.read_rows(spark).groupBy("window_start", "window_end", "op").agg(F.sum("records").alias("records"))
+    handler = jobs.HourlyCounts(out)
+    _each_batch(_stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger), handler,
+                f"{out}/checkpoint/counts")
+    return handler.totals(spark)
 
 
 def stream_latest_price(spark: SparkSession, tables_dir: str, source_dir: str | None = None,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -60,25 +60,50 @@ def late_change_alerts(deduped: DataFrame, limit_micros: int = HOUR_MICROS) -> D
         whole_seconds_between("changed_at", "received_at").alias("lateness_seconds"))
 
 
-def hourly_change_counts(deduped: DataFrame, limit_micros: int = HOUR_MICROS) -> DataFrame:
-    """Counts per UTC hour of ``changed_at`` and op, leaving out records over an hour late."""
-    on_time = deduped.where(_late_micros() <= F.lit(limit_micros))
-    return (on_time.groupBy(F.window("changed_at", "1 hour").alias("w"), "op")
-            .agg(F.count(F.lit(1)).alias("records"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "records"))
-
-
-def finished_hourly_change_counts(changes: DataFrame, delay: str = "2 hours",
-                                  limit_micros: int = HOUR_MICROS) -> DataFrame:
-    """Append-mode form of ``hourly_change_counts``: a window is emitted once,
-    when the watermark on ``changed_at`` passes its end.  Counted records land
-    at most an hour after they were made, so a two-hour delay drops none of
-    them; copies share ``changed_at``, so the same watermark bounds the dedup."""
-    on_time = (changes.withWatermark("changed_at", delay).dropDuplicatesWithinWatermark(["seq"])
-               .where(_late_micros() <= F.lit(limit_micros)))
-    return (on_time.groupBy(F.window("changed_at", "1 hour").alias("w"), "op")
-            .agg(F.count(F.lit(1)).alias("records"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "records"))
+HOURLY_OPS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+                           CHANGE_LOG["op"], T.StructField("records", T.LongType())])
+
+
+class HourlyCounts:
+    """``foreachBatch`` handler counting, per UTC hour of ``changed_at`` and op, the records that land in time.
+
+    Each batch stores the counts of its new records.  An hour is finished once a
+    record has landed so late after its end that none of its own can follow; its
+    sums then go to the ``finished`` table.  Should a file land after later ones
+    and still bring records of a finished hour, the hour is written again, and
+    the latest row counts.
+    """
+
+    KEYS = ["window_start", "window_end", "op"]
+
+    def __init__(self, out_dir: str, limit_micros: int = HOUR_MICROS):
+        self.records = change_store(out_dir)
+        self.limit = limit_micros
+        self.counts = BatchTable(f"{out_dir}/counts", T.StructType(HOURLY_OPS.fields + [T.StructField("landed", T.LongType())]))
+        self.finished = BatchTable(f"{out_dir}/finished_windows", HOURLY_OPS)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.records.take(batch, batch_id)
+        # Late records are not counted, but they too show how far landing has come.
+        self.counts.write(new.groupBy(F.window("changed_at", "1 hour").alias("w"), "op").agg(
+            F.count_if(_late_micros() <= F.lit(self.limit)).alias("records"),
+            F.max(F.unix_micros("received_at")).alias("landed"))
+            .select("w.start", "w.end", "op", "records", "landed").toDF(*self.counts.schema.fieldNames()), batch_id)
+        if not self.finished.done(batch.sparkSession, batch_id):
+            self.finished.write(self._newly_finished(batch.sparkSession), batch_id)
+
+    def _newly_finished(self, spark: SparkSession) -> DataFrame:
+        landed = self.counts.read_rows(spark).agg(F.max("landed")).first()[0]
+        ended = F.unix_micros("window_end") + F.lit(self.limit) <= F.lit(landed)
+        return self.totals(spark).where(ended).join(self.finished_windows(spark), self.KEYS + ["records"], "left_anti")
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """The counts of every hour, finished or not."""
+        return (self.counts.read_rows(spark).groupBy(*self.KEYS).agg(F.sum("records").alias("records"))
+                .where(F.col("records") > 0))
+
+    def finished_windows(self, spark: SparkSession) -> DataFrame:
+        return self.finished.read_latest(spark, self.KEYS)
 
 
 def latest_prices(changes: DataFrame) -> DataFrame:

@@ -180,21 +180,24 @@ def test_stream_ingest_feed_equals_batch(spark, dataset, landing):
     assert got == batch
 
 
-def test_finished_windows_are_final_counts(spark):
+@any_landing
+def test_finished_windows_are_complete_and_final(spark, landing):
+    """After every file, all hours that no record can join any more are in the table, with their counts so far."""
     schema, chunks = _stage("change_log", "sf0.001", 4, "received_at")
     src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
-    _land(src, "change_log", schema, chunks, 0)
-    final = {(_utc(r["window_start"]), r["op"]): r["records"] for r in S.stream_change_counts_windowed(
-        spark, data_dir("sf0.001"), source_dir=src, out_dir=out, max_files_per_trigger=1).collect()}
-    finished = spark.read.parquet(os.path.join(out, "finished_windows")).collect()
-    assert finished
-    seen = set()
-    for r in finished:
-        key = (_utc(r["window_start"]), r["op"])
-        assert key not in seen
-        seen.add(key)
-        assert final[key] == r["records"]
+    for k, part in enumerate(landing or range(4)):
+        _land(src, "change_log", schema, [chunks[part]], k)
+        S.stream_change_counts_windowed(spark, data_dir("sf0.001"), source_dir=src, out_dir=out)
+        log = pd.concat([chunks[i] for i in (landing or range(4))[:k + 1]]).drop_duplicates("seq")
+        ok = log[(log.received_at - log.changed_at) <= HOUR]
+        hours = ok.changed_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.floor("h")
+        expected = {key: n for key, n in Counter(zip(hours, ok.op)).items() if key[0] + 2 * HOUR <= _utc(log.received_at.max())}
+        finished = jobs.HourlyCounts(out)
+        got = {(_utc(r["window_start"]), r["op"]): r["records"] for r in finished.finished_windows(spark).collect()}
+        assert got == expected
+        if landing is None:  # in landing order, no hour is ever written twice
+            assert finished.finished.read_rows(spark).count() == len(expected)
 
 
 def test_sessions_across_a_clock_change(spark):
