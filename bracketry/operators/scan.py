@@ -94,20 +94,47 @@ def hot_key_blocks(df: DataFrame, key: str, order: str, max_share: float = 1 / 6
     return expr.otherwise(F.lit(0)).cast("int")
 
 
+def _quantiles(df: DataFrame, order: str, finest: int) -> tuple[int, int | None, int | None, list]:
+    """Row count, lowest and highest ``order``, and its ``finest`` quantiles from a mergeable sketch, in one pass."""
+    probs = ", ".join(f"{i / finest}D" for i in range(1, finest))
+    n, lo, hi, fine = df.agg(F.count(F.lit(1)), F.min(order), F.max(order), F.expr(
+        f"percentile_approx(`{order}`, array({probs}), {10 * finest})")).first()
+    return n, lo, hi, fine or []
+
+
+def _cuts(fine: list, ranges: int, finest: int) -> list[int]:
+    return sorted({int(fine[i * finest // ranges - 1]) for i in range(1, ranges)}) if fine else []
+
+
 def order_ranges(df: DataFrame, order: str, min_ranges: int = 64, rows_per_range: int = 1_000_000,
                  finest: int = 1_024) -> list[int]:
     """Cut points that split ``order`` into ranges of about equal row counts: at
     least ``min_ranges``, and one for every ``rows_per_range`` rows up to
-    ``finest`` (beyond that the ranges grow).
+    ``finest`` (beyond that the ranges grow; ``order_blocks`` splits them on).
+    """
+    n, _, _, fine = _quantiles(df, order, finest)
+    return _cuts(fine, min(finest, max(min_ranges, -(-n // rows_per_range))), finest)
+
+
+def order_blocks(df: DataFrame, order: str, min_ranges: int = 64, rows_per_range: int = 1_000_000,
+                 finest: int = 1_024) -> Column:
+    """A block number that rises with ``order``, for any number of rows.
 
-    One pass: a mergeable sketch gives the ``finest`` quantiles along with the
-    row count, which then decides how many of them are used.
+    The ranges of ``order_ranges`` are the blocks as long as there are enough of
+    them.  In a larger table each range is cut once more, into steps of equal
+    width: within so narrow a range, rows lie about evenly.
     """
-    probs = ", ".join(f"{i / finest}D" for i in range(1, finest))
-    n, fine = df.agg(F.count(F.lit(1)), F.expr(f"percentile_approx(`{order}`, array({probs}), {10 * finest})")).first()
-    ranges = min(finest, max(min_ranges, -(-n // rows_per_range)))
-    fine = fine or []
-    return sorted({int(fine[i * finest // ranges - 1]) for i in range(1, ranges)}) if fine else []
+    n, lo, hi, fine = _quantiles(df, order, finest)
+    wanted = max(min_ranges, -(-n // rows_per_range))
+    cuts = _cuts(fine, min(finest, wanted), finest)
+    block = range_of(F.col(order), cuts).cast("long")
+    steps = -(-wanted // finest)
+    if steps == 1 or lo is None:
+        return block
+    edges = F.array(*[F.lit(int(e)) for e in [lo - 1, *cuts, max(hi, cuts[-1] + 1)]])  # range i is (edge i, edge i + 1]
+    start, end = F.get(edges, block.cast("int")), F.get(edges, block.cast("int") + 1)
+    step = F.floor((F.col(order) - start - 1) / (end - start) * steps)
+    return block * steps + F.greatest(F.lit(0), F.least(F.lit(steps - 1), F.coalesce(step, F.lit(0))))
 
 
 def range_of(order: Column, cuts: list[int]) -> Column:
@@ -126,16 +153,16 @@ def max_before_in_order(df: DataFrame, order: str, value: str, name: str, **rang
     ``order`` is strictly smaller than this row's (NULL when there is none).
 
     A running maximum over one global order would put every row in one task.
-    Instead the order is cut into ranges (see ``order_ranges``, which takes the
-    keyword arguments), each range is scanned on its own, and per-range maxima
-    are carried forward through a window over one row per range.  Equal orders
-    always share a range, so ties never see each other.
+    Instead the order is cut into blocks (see ``order_blocks``, which takes the
+    keyword arguments), each block is scanned on its own, and per-block maxima
+    are carried forward through a window over one row per block.  Equal orders
+    always share a block, so ties never see each other.
     """
-    tagged = df.withColumn("_mb_block", range_of(F.col(order), order_ranges(df, order, **ranges)))
+    tagged = df.withColumn("_mb_block", order_blocks(df, order, **ranges))
     w_local = Window.partitionBy("_mb_block").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_mb_local", F.max(value).over(w_local))
     per_block = tagged.groupBy("_mb_block").agg(F.max(value).alias("_mb_max"))
     w_blocks = Window.orderBy("_mb_block").rowsBetween(Window.unboundedPreceding, -1)
     entry = per_block.select("_mb_block", F.max("_mb_max").over(w_blocks).alias("_mb_entry"))
-    out = local.join(F.broadcast(entry), "_mb_block", "left")
+    out = local.join(entry, "_mb_block", "left")
     return out.withColumn(name, F.greatest("_mb_local", "_mb_entry")).drop("_mb_block", "_mb_local", "_mb_entry")

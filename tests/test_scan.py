@@ -4,7 +4,7 @@ from bisect import bisect_left
 
 from pyspark.sql import functions as F
 
-from bracketry.operators.scan import hot_key_blocks, max_before_in_order, order_ranges, range_of
+from bracketry.operators.scan import hot_key_blocks, max_before_in_order, order_blocks, order_ranges, range_of
 from bracketry.operators.sketches import exact_sample
 
 
@@ -18,6 +18,18 @@ def test_ranges_grow_with_the_rows_and_hold_equal_shares(spark):
     assert order_ranges(rows.limit(0), "at") == []
 
 
+def test_blocks_stay_small_beyond_the_finest_ranges(spark):
+    """Blocks rise with the order and hold about the wanted rows, though there are only eight quantiles."""
+    rows = spark.range(20_000).select((F.col("id") * F.col("id")).alias("at"))
+    block = order_blocks(rows, "at", min_ranges=1, rows_per_range=100, finest=8)
+    placed = rows.select("at", block.alias("b")).orderBy("at").collect()
+    numbers = [r["b"] for r in placed]
+    assert numbers == sorted(numbers)
+    assert len(set(numbers)) > 150 and max(numbers.count(b) for b in set(numbers)) < 1_000
+    same = spark.range(1_000).select(F.lit(5).cast("long").alias("at"))
+    assert same.select(order_blocks(same, "at", min_ranges=1, rows_per_range=10, finest=4)).distinct().count() == 1
+
+
 def test_range_lookup_equals_binary_search(spark):
     for cuts in ([], [5], [1, 4, 9, 10, 50], list(range(0, 300, 3))):
         got = spark.range(-3, 310).select("id", range_of(F.col("id"), cuts).alias("r")).collect()
@@ -27,8 +39,8 @@ def test_range_lookup_equals_binary_search(spark):
 def test_max_before_sees_no_ties_in_any_range(spark):
     data = [(i * 37 % 101 // 2, i * 53 % 997) for i in range(400)]
     df = spark.createDataFrame(data, "at long, v long")
-    for per_range in (7, 10_000):
-        got = max_before_in_order(df, "at", "v", "m", min_ranges=1, rows_per_range=per_range).collect()
+    for limits in ({"rows_per_range": 7}, {"rows_per_range": 10_000}, {"rows_per_range": 7, "finest": 4}):
+        got = max_before_in_order(df, "at", "v", "m", min_ranges=1, **limits).collect()
         assert len(got) == len(data)
         assert all(r["m"] == max((v for at, v in data if at < r["at"]), default=None) for r in got)
 
