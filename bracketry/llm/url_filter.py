@@ -63,10 +63,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                    .withColumn("_suffix", F.explode(F.array_compact(suffixes.cast("array<string>"))))
                    .withColumn("_prefix", F.explode(F.array_compact(prefixes.cast("array<string>"))))
                    .withColumn("_sha", _digest(F.col("_suffix"), F.col("_prefix"))))
-    keyed = known.withColumn("_rule_sha", _digest(F.col("rule_host"), F.col("rule_path")))
-    fits = expressions.join(
-        keyed, (F.substring("_sha", 1, PREFIX_DIGITS) == F.substring("_rule_sha", 1, PREFIX_DIGITS))
-        & (F.col("_sha") == F.col("_rule_sha")))
+    # Rules whose digests share a prefix travel together: about one each, as prefixes have 32 bits.
+    prefix = F.substring("_sha", 1, PREFIX_DIGITS).alias("_key")
+    buckets = (known.withColumn("_sha", _digest(F.col("rule_host"), F.col("rule_path"))).groupBy(prefix)
+               .agg(F.collect_list(F.struct(F.col("_sha").alias("_rule_sha"), "rule_host", "rule_path", "action")).alias("_rules")))
+    fits = (expressions.withColumn("_key", prefix).join(buckets, "_key")
+            .select("host", "_start", "_sha", F.inline("_rules")).where("_sha = _rule_sha"))
     order = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"))
     best = fits.groupBy("host", "_start").agg(F.max_by(
         F.struct(F.concat("rule_host", "rule_path").alias("rule"), "action"), order).alias("_best"))
