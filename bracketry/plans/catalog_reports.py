@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bracketry.functions.money import final_price, scale_price, tax_amount
-from bracketry.functions.text import category_equals, fold_category
+from bracketry.functions.text import fold_category
 from bracketry.operators import checks, review
 from bracketry.operators.price_rise import rise_to_reach
 from bracketry.operators.pricing import check_brackets, sum_money, with_fresh_pricing
 from bracketry.operators.ranges import range_join
 from bracketry.operators.rates import explained_rates
-from bracketry.operators.selection import lookup_by_key, order_by_key, project_pricing
+from bracketry.operators.selection import filter_by_category, lookup_by_key, order_by_key, project_pricing
 from bracketry.operators.suggest import suggest_brackets
 from bracketry.plans.common import Tables
 from bracketry.schemas import RATE
@@ -123,13 +123,13 @@ def lookup_product(spark: SparkSession, tables_dir: str, code: str = "PR-0000000
 def products_in_category(spark: SparkSession, tables_dir: str, category: str = "gelato ") -> DataFrame:
     """All product rows of a category, ignoring case and trailing spaces."""
     p = Tables(spark, tables_dir).product
-    return p.where(category_equals("category", category))
+    return filter_by_category(p, category)
 
 
 def category_listing_sorted(spark: SparkSession, tables_dir: str, category: str = "Gelato") -> DataFrame:
     """One category's pricing columns as stored, sorted by code."""
     p = Tables(spark, tables_dir).product
-    return order_by_key(project_pricing(p.where(category_equals("category", category))))
+    return order_by_key(project_pricing(filter_by_category(p, category)))
 
 
 def tax_and_final_at_rate(spark: SparkSession, tables_dir: str, rate: Decimal = Decimal("0.0750")) -> DataFrame:

@@ -23,7 +23,7 @@ from bracketry.operators.pricing import (backfill, check_brackets, derive_prices
 from bracketry.operators.selection import order_by_key, project_pricing
 from bracketry.plans.common import Tables, publish_table, run_dir
 from bracketry.schemas import MONEY, PRODUCT, PRODUCT_SEED
-from bracketry.sources.tables import conform, values_source
+from bracketry.sources.tables import conform, load_seed, values_source
 
 SEED_COLUMNS = PRODUCT_SEED.fieldNames()
 
@@ -125,7 +125,7 @@ def append_products_unpriced(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_product_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first catalogue version, loaded from the feed without pricing anything."""
     t = Tables(spark, tables_dir)
-    return publish_table(conform(_winners(t), PRODUCT), run_dir(spark, "load_product_seed"))
+    return publish_table(load_seed(_winners(t)), run_dir(spark, "load_product_seed"))
 
 
 def upsert_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,12 +134,10 @@ def upsert_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, product, brackets = _checked(spark, tables_dir)
     win = _winners(t).select("product_code", *[F.col(c).alias(f"_new_{c}") for c in SEED_COLUMNS[1:]],
                              F.lit(True).alias("_sub"))
-    joined = product.join(win, "product_code", "left")
-    hit = F.coalesce(F.col("_sub"), F.lit(False))
-    updated = joined.withColumns({c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in SEED_COLUMNS[1:]})
-    updated = derive_prices(updated, brackets, touched=hit).select(*PRODUCT.fieldNames())
-    new = _winners(t).join(product.select("product_code"), "product_code", "left_anti")
-    out = updated.unionByName(price_new_rows(new, brackets, PRODUCT))
+    submitted = F.coalesce(F.col("_sub"), F.lit(False))
+    merged = product.join(win, "product_code", "full").withColumns(
+        {c: F.when(submitted, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in SEED_COLUMNS[1:]})
+    out = derive_prices(merged, brackets, touched=submitted)
     return publish_table(out, run_dir(spark, "upsert_product_feed"))
 
 

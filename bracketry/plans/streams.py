@@ -156,7 +156,8 @@ def stream_reprice_changes(spark: SparkSession, tables_dir: str, source_dir: str
     t = Tables(spark, tables_dir)
     product = t.product
     assert_unique_keys(product, "product_code", "product")
-    handler = jobs.RepriceChanges(product, check_brackets(t.tax_bracket), out)
     changes = _stream(spark, tables_dir, source_dir, "change_log", max_files_per_trigger)
-    _await(changes.writeStream.outputMode("append").foreachBatch(handler), f"{out}/checkpoint/changes")
-    return handler.latest()
+    query = jobs.stream_reprice(changes, product, check_brackets(t.tax_bracket), out, f"{out}/checkpoint/changes",
+                                {"availableNow": True})
+    query.awaitTermination()
+    return jobs.priced_table(spark, out)

@@ -254,3 +254,8 @@ def stream_reprice(changes: DataFrame, base: DataFrame, brackets: DataFrame, out
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def priced_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest table that ``stream_reprice`` left under ``out_dir``."""
+    return versions.read_latest(spark, f"{out_dir}/product", PRODUCT)
