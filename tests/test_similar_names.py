@@ -1,8 +1,9 @@
 """Names found by their rare parts, against comparing all pairs of invented names."""
 
+import itertools
 import random
 
-from bracketry.operators.similar_names import name_parts, plain_name, resubmitted, similar_spellings
+from bracketry.operators.similar_names import likely_pairs, name_parts, plain_name, resubmitted, similar_spellings
 
 
 def test_equals_comparing_all_pairs(spark):
@@ -27,3 +28,15 @@ def test_spelling_does_not_matter(spark):
                                  "submission_id long, product_code string, product_name string")
     product = spark.createDataFrame([("B", "Crème brûlée"), ("A", "crème brûlée "), ("C", None), ("D", "")], "product_code string, product_name string")
     assert [tuple(r) for r in resubmitted(feed, product).collect()] == [(1, 2, "A", 1.0)]
+
+
+def test_names_with_one_word_in_common_are_not_listed_as_pairs(spark):
+    first = ["golden", "velvet", "smoky", "wild", "toasted", "alpine", "midnight", "spiced", "frosty", "lazy"]
+    last = ["swirl", "crunch", "bites", "scoop", "delight", "ripple", "twist", "cup", "pint", "cone"]
+    made_up = [f"{a} quixotic {b}" for a, b in itertools.product(first, last)]
+    names = spark.createDataFrame([(side, i, name_parts(n)) for side in ("wanted", "known") for i, n in enumerate(made_up)],
+                                  "side string, id long, parts array<string>")
+    sets = [set(name_parts(n)) for n in made_up]
+    alike = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if 5 * len(a & b) >= 4 * len(a | b)}
+    found = {tuple(r) for r in likely_pairs(names, 0.8).collect()}
+    assert alike <= found and len(found) < 2 * len(alike)
