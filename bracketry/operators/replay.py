@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bracketry.functions.time import utc_day
 from bracketry.operators.lookback import lowest_since
@@ -217,6 +218,59 @@ def replay_changes(base: DataFrame, log: DataFrame, brackets: DataFrame) -> Data
     return derive_prices(rows, brackets, price="_rated").select(*PRODUCT_COLUMNS)
 
 
+def final_prices_over_time(base: DataFrame, log: DataFrame, brackets: DataFrame, period: str, first: Column) -> DataFrame:
+    """What ``replay_changes`` gives as final price after each period, for all periods at once.
+
+    The replay after a period takes the records whose ``period`` is that one or
+    an earlier one, in seq order, which need not be the order of periods.  One row
+    per code and period that may change it: ``live``, ``final_price``, and
+    ``until``, the next such period.  The table's own rows begin with ``first``.
+
+    Each code is reduced to one row per period before running aggregates carry
+    its past forward, so records move once however many periods follow them.  The
+    insert that creates a row is the first after the last delete.  It is sought
+    among the inserts since a period that brought a delete; so an insert counts
+    again in each such period that leaves it valid.
+    """
+    op, seq, when = F.col("op"), F.col("seq"), F.col(period)
+    log = log.where(F.col(KEY).isNotNull())
+    deletes = (log.where(op == "D").groupBy(KEY, when.alias("at")).agg(F.max("seq").alias("seq"))
+               .groupBy(KEY).agg(F.collect_list(F.struct("at", "seq")).alias("deletes")))
+    priced = with_fresh_pricing(log.select(KEY, "seq", "op", "origin", "sets_price", "base_price", period), brackets, "base_price", "_r_",
+                                only=(F.col("origin") == "user") & ((op == "I") | ((op == "U") & F.col("sets_price"))))
+    final = F.when(F.col("_r_matched"), F.col("_r_final_price"))
+
+    ended = F.array_min(F.transform(F.filter("deletes", lambda d: d["seq"] > seq), lambda d: d["at"]))
+    counts_in = F.filter(F.array_union(F.array(when), F.coalesce(F.transform("deletes", lambda d: d["at"]), F.array())),
+                         lambda at: (at >= when) & (F.col("_ended").isNull() | (at < F.col("_ended"))))
+    inserts = (_beside(priced.where(op == "I").select(KEY, "seq", period, final.alias("created")), deletes)
+               .withColumn("_ended", ended).select(KEY, F.explode(counts_in).alias("period"), seq.alias("created_seq"), "created"))
+    updates = priced.where(op.isin("U", "D")).select(
+        KEY, when.alias("period"), F.when(op == "D", seq).alias("ended_seq"),
+        F.when((op == "U") & F.col("_r_matched"), seq).alias("rated_seq"), final.alias("rated"))
+    own = base.select(KEY, first.alias("period"), F.lit(True).alias("own"), F.col("final_price").alias("stored"))
+    rows = (own.unionByName(updates, allowMissingColumns=True).unionByName(inserts, allowMissingColumns=True)
+            .groupBy(KEY, "period").agg(
+                F.max("own").alias("own"), F.max("stored").alias("stored"), F.max("ended_seq").alias("ended_seq"),
+                F.max_by("rated", "rated_seq").alias("rated"), F.max("rated_seq").alias("rated_seq"),
+                F.min_by("created", "created_seq").alias("created"), F.min("created_seq").alias("created_seq")))
+
+    so_far = Window.partitionBy(KEY).orderBy("period")
+    rows = rows.select(
+        KEY, "period", F.lead("period").over(so_far).alias("until"), "created", "created_seq",
+        *[F.max(c).over(so_far).alias(c) for c in ("own", "stored", "ended_seq", "rated_seq")],
+        F.max_by("rated", "rated_seq").over(so_far).alias("rated"))
+    # The first insert of the periods since the last delete changed, in the same order as above, so nothing is sorted again.
+    ended_seq = F.coalesce("ended_seq", F.lit(SEED_SEQ))
+    newest = F.when(F.col("created_seq").isNotNull(), F.struct(ended_seq.alias("after"), (-F.col("created_seq")).alias("first")))
+    rows = rows.withColumns({"created": F.max_by("created", newest).over(so_far), "created_seq": -F.max(newest).over(so_far)["first"]})
+    kept = F.col("own").isNotNull() & F.col("ended_seq").isNull()
+    start = F.when(kept, F.lit(SEED_SEQ)).when(F.col("created_seq") > ended_seq, F.col("created_seq"))
+    return rows.select(KEY, "period", "until", start.isNotNull().alias("live"),
+                       F.when(F.col("rated_seq") > start, F.col("rated")).when(kept, F.col("stored"))
+                       .otherwise(F.col("created")).alias("final_price"))
+
+
 def last_applied_deletes(base: DataFrame, log: DataFrame) -> DataFrame:
     """(product_code, seq): the last delete that removed a row, per code of the table that was ever deleted.
 

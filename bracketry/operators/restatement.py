@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bracketry.functions.time import utc_day
 from bracketry.operators.pricing import sum_money
-from bracketry.operators.replay import replay_changes
+from bracketry.operators.replay import final_prices_over_time
 from bracketry.runtime import materialize
 from bracketry.schemas import TOTAL
 
@@ -18,35 +18,38 @@ def month_ends(product: DataFrame, log: DataFrame, brackets: DataFrame) -> DataF
     """Per month in which records were made: the catalogue's final-price total at its end, as known then and as known now.
 
     A record belongs to every month end after it was made, and was known at those
-    after it landed.  All month ends are replayed at once, each with product codes
-    of its own.  What was known then is replayed only for products with late records.
+    after it landed.  What was known then is replayed only for products with late
+    records.
     """
     def month(time: str):
         return F.trunc(utc_day(time), "month")
 
-    records = log.dropDuplicates(["seq"]).withColumns({"_made": month("changed_at"), "_landed": month("received_at")})
+    records = log.withColumns({"_made": month("changed_at"), "_landed": month("received_at")})
+    records = records.withColumn("_known", F.greatest("_made", "_landed"))
     months = sorted(r[0] for r in records.select("_made").distinct().collect())  # twelve a year
     ends = F.array(*[F.lit(m) for m in months]).cast("array<date>")
 
-    def at_ends(rows: DataFrame, chosen) -> DataFrame:
-        rows = rows.withColumn("_month", F.explode(chosen))
-        return rows.withColumn(KEY, F.concat(F.col("_month").cast("string"), F.lit("|"), F.col(KEY)))
-
-    base = at_ends(product, ends).drop("_month")
-    records = at_ends(records, F.filter(ends, lambda m: m >= F.col("_made"))).withColumn("_late", F.col("_landed") > F.col("_month"))
-    touched = materialize(records.where("_late").select(KEY).distinct())
-    restated = materialize(replay_changes(base, records, brackets).select(KEY, F.struct("final_price").alias("now")))
-    reported = replay_changes(base.join(touched, KEY, "left_semi"), records.where("not _late").join(touched, KEY, "left_semi"),
-                              brackets).select(KEY, F.struct("final_price").alias("then"))
-    moved = (restated.join(touched, KEY, "left_semi").join(reported, KEY, "full")
-             .where(~F.col("now").eqNullSafe(F.col("then"))))
-
-    month_of = F.to_date(F.substring(KEY, 1, 10)).alias("month")
-    totals = restated.groupBy(month_of).agg(sum_money("now.final_price").alias("restated_total"))
-    changes = moved.groupBy(month_of).agg(F.count(F.lit(1)).alias("changed_products"),
-                                          (sum_money("then.final_price") - sum_money("now.final_price")).alias("difference"))
-    late = records.groupBy(F.col("_month").alias("month")).agg(F.count_if("_late").alias("late_records"))
+    def ends_between(start: str, end: str):
+        return F.explode(F.filter(ends, lambda m: (m >= F.col(start)) & (F.col(end).isNull() | (m < F.col(end))))).alias("month")
+
+    def prices(base: DataFrame, records: DataFrame, time: str) -> DataFrame:
+        """(month, product_code, final_price) of every product there is at a month's end."""
+        spans = final_prices_over_time(base, records, brackets, time, F.lit(min(months, default=None)).cast("date"))
+        return spans.where("live").select(KEY, "final_price", ends_between("period", "until"))
+
+    late = materialize(records.where("_landed > _made").dropDuplicates(["seq"]).select(KEY, "_made", "_landed"))
+    touched = late.select(KEY).distinct()
+    some = product.join(touched, KEY, "left_semi"), records.join(touched, KEY, "left_semi")
+    now, then = (prices(*some, time).select(KEY, "month", F.struct("final_price").alias(name))
+                 for name, time in (("now", "_made"), ("then", "_known")))
+    moved = now.join(then, [KEY, "month"], "full").where(~F.col("now").eqNullSafe(F.col("then")))
+
+    totals = prices(product, records, "_made").groupBy("month").agg(sum_money("final_price").alias("restated_total"))
+    changes = moved.groupBy("month").agg(F.count(F.lit(1)).alias("changed_products"),
+                                         (sum_money("then.final_price") - sum_money("now.final_price")).alias("difference"))
+    counts = late.select(ends_between("_made", "_landed")).groupBy("month").agg(F.count(F.lit(1)).alias("late_records"))
+    every = log.sparkSession.range(1).select(F.explode(ends).alias("month"))
     restated_total = F.coalesce("restated_total", F.lit(0)).cast(TOTAL)
-    return late.join(totals, "month", "left").join(changes, "month", "left").select(
-        "month", "late_records", F.coalesce("changed_products", F.lit(0)).alias("changed_products"),
+    return every.join(counts, "month", "left").join(totals, "month", "left").join(changes, "month", "left").select(
+        "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("late_records", "changed_products")],
         (restated_total + F.coalesce("difference", F.lit(0))).cast(TOTAL).alias("reported_total"), restated_total.alias("restated_total"))
